@@ -1,0 +1,95 @@
+"""Named Parquet tables that are replaced whole, atomically for readers.
+
+A table lives in ``<root>/<name>/`` as numbered versions ``v-00000001`` ...
+Each write goes to the next version folder, and a version becomes visible only
+once Spark's output committer has written its ``_SUCCESS`` marker, i.e. after
+the whole job committed. Readers always take the newest committed version, so
+they see the old table or the new one, never a mix, and a writer that dies half
+way leaves nothing visible. Earlier versions are kept; retention is left to the
+operator. One writer per table at a time is assumed.
+
+A store may have a *seed* folder holding ``<name>.parquet`` snapshots (the
+model as delivered); a table without any committed version reads its seed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+VERSION_PREFIX = "v-"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+class TableStore:
+    """Versioned Parquet tables under ``root``, optionally seeded from ``seed``."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seed = seed.rstrip("/") if seed else None
+
+    def _versions(self, name: str) -> list[int]:
+        fs, hpath = _fs(self.spark, f"{self.root}/{name}")
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            base = status.getPath().getName()
+            if status.isDirectory() and base.startswith(VERSION_PREFIX):
+                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                        status.getPath(), "_SUCCESS")):
+                    found.append(int(base[len(VERSION_PREFIX):]))
+        return sorted(found)
+
+    def _all_versions(self, name: str) -> list[int]:
+        fs, hpath = _fs(self.spark, f"{self.root}/{name}")
+        if not fs.exists(hpath):
+            return []
+        return sorted(
+            int(s.getPath().getName()[len(VERSION_PREFIX):])
+            for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)
+        )
+
+    def current_path(self, name: str) -> str | None:
+        versions = self._versions(name)
+        if versions:
+            return f"{self.root}/{name}/{VERSION_PREFIX}{versions[-1]:08d}"
+        if self.seed:
+            seeded = f"{self.seed}/{name}.parquet"
+            if path_exists(self.spark, seeded):
+                return seeded
+        return None
+
+    def has(self, name: str) -> bool:
+        return self.current_path(name) is not None
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        path = self.current_path(name)
+        if path is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+
+    def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it as read back."""
+        taken = self._all_versions(name)
+        version = (taken[-1] + 1) if taken else 1
+        path = f"{self.root}/{name}/{VERSION_PREFIX}{version:08d}"
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        df.write.mode("errorifexists").parquet(path)
+        return self.read(name, schema)
