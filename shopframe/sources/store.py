@@ -1,28 +1,41 @@
-"""Named Parquet tables that are replaced whole, atomically for readers.
+"""Named Parquet tables that are replaced or appended to atomically for readers.
 
-A table lives in ``<root>/<name>/`` as numbered versions ``v-00000001`` ...
-Each write goes to the next version folder, and a version becomes visible only
-once Spark's output committer has written its ``_SUCCESS`` marker, i.e. after
-the whole job committed. Readers always take the newest committed version, so
-they see the old table or the new one, never a mix, and a writer that dies half
-way leaves nothing visible. Earlier versions are kept; retention is left to the
-operator. One writer per table at a time is assumed.
+A table is a list of *segments* (Parquet folders written by Spark) named by a
+numbered manifest: ``<root>/<name>/_manifests/00000007.json``. A write puts a
+new segment down first and then commits the next manifest by writing it under
+a temporary name and renaming it into place, so readers -- who always take
+the newest manifest -- see the table before or after the change, never a mix.
+A job that dies before the rename leaves nothing visible.
+
+* ``write`` replaces the table: the new manifest names only the new segment.
+* ``append`` adds rows: the new manifest names the old segments plus the new
+  one, so appending a daily batch never rewrites the table.
 
 A store may have a *seed* folder holding ``<name>.parquet`` snapshots (the
-model as delivered); a table without any committed version reads its seed.
+model as delivered); a table without a manifest reads its seed, and the seed
+file becomes the first segment on the first append. Earlier segments and
+manifests are kept; retention is left to the operator. One writer per table
+at a time is assumed (a concurrent commit fails the rename instead of
+overwriting).
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v-"
+MANIFESTS = "_manifests"
+
+
+def _jvm(spark: SparkSession):
+    return spark.sparkContext._jvm
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _jvm(spark).org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
@@ -31,65 +44,113 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    jvm = _jvm(spark)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    fs, final = _fs(spark, path)
+    tmp = _jvm(spark).org.apache.hadoop.fs.Path(final.getParent(), f".tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        raise RuntimeError(f"could not commit {path}: another writer committed first")
+
+
 class TableStore:
-    """Versioned Parquet tables under ``root``, optionally seeded from ``seed``."""
+    """Manifest-versioned Parquet tables under ``root``, optionally seeded from ``seed``."""
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
 
+    def _manifest_dir(self, name: str) -> str:
+        return f"{self.root}/{name}/{MANIFESTS}"
+
     def _versions(self, name: str) -> list[int]:
-        fs, hpath = _fs(self.spark, f"{self.root}/{name}")
+        fs, hpath = _fs(self.spark, self._manifest_dir(name))
         if not fs.exists(hpath):
             return []
         found = []
         for status in fs.listStatus(hpath):
             base = status.getPath().getName()
-            if status.isDirectory() and base.startswith(VERSION_PREFIX):
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
-                    found.append(int(base[len(VERSION_PREFIX):]))
+            if base.endswith(".json") and base[:-5].isdigit():
+                found.append(int(base[:-5]))
         return sorted(found)
 
-    def _all_versions(self, name: str) -> list[int]:
-        fs, hpath = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(hpath):
-            return []
-        return sorted(
-            int(s.getPath().getName()[len(VERSION_PREFIX):])
-            for s in fs.listStatus(hpath)
-            if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)
-        )
-
-    def current_path(self, name: str) -> str | None:
+    def version(self, name: str) -> int:
+        """Number of the newest committed manifest (0 when the table has none)."""
         versions = self._versions(name)
-        if versions:
-            return f"{self.root}/{name}/{VERSION_PREFIX}{versions[-1]:08d}"
+        return versions[-1] if versions else 0
+
+    def segments(self, name: str) -> list[str] | None:
+        """Segment folders of the current table, or None when it does not exist."""
+        current = self.version(name)
+        if current:
+            text = _read_text(self.spark, f"{self._manifest_dir(name)}/{current:08d}.json")
+            return list(json.loads(text)["segments"])
         if self.seed:
             seeded = f"{self.seed}/{name}.parquet"
             if path_exists(self.spark, seeded):
-                return seeded
+                return [seeded]
         return None
 
     def has(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.segments(name) is not None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        segments = self.segments(name)
+        if segments is None:
+            raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        if not segments:
+            if schema is None:
+                raise ValueError(f"table {name!r} is empty and no schema was given")
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*segments)
 
-    def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it as read back."""
-        taken = self._all_versions(name)
-        version = (taken[-1] + 1) if taken else 1
-        path = f"{self.root}/{name}/{VERSION_PREFIX}{version:08d}"
+    def _new_segment(self, name: str, df: DataFrame, schema: StructType | None) -> str:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def _commit(self, name: str, segments: list[str]) -> None:
+        version = self.version(name) + 1
+        body = json.dumps({"version": version, "segments": segments})
+        fs, hdir = _fs(self.spark, self._manifest_dir(name))
+        fs.mkdirs(hdir)
+        _write_text_atomically(self.spark, f"{self._manifest_dir(name)}/{version:08d}.json", body)
+
+    def write(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Replace ``name`` whole with ``df``; return the table as read back."""
+        segment = self._new_segment(name, df, schema)
+        self._commit(name, [segment])
+        return self.read(name, schema)
+
+    def append(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` in one commit; return the table as read back."""
+        before = self.segments(name) or []
+        segment = self._new_segment(name, df, schema)
+        self._commit(name, before + [segment])
         return self.read(name, schema)
