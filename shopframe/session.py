@@ -28,7 +28,8 @@ RECOMMENDED_CONF = {
 def build_session(app_name: str = "shopframe", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or get a session with the recommended settings (UI off)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():

@@ -100,12 +100,22 @@ class TableStore:
         versions = self._versions(name)
         return versions[-1] if versions else 0
 
+    def _manifest(self, name: str) -> dict | None:
+        current = self.version(name)
+        if not current:
+            return None
+        return json.loads(_read_text(self.spark, f"{self._manifest_dir(name)}/{current:08d}.json"))
+
+    def tags(self, name: str) -> set[str]:
+        """Tags of the appends already committed to ``name``."""
+        manifest = self._manifest(name)
+        return set(manifest.get("tags", [])) if manifest else set()
+
     def segments(self, name: str) -> list[str] | None:
         """Segment folders of the current table, or None when it does not exist."""
-        current = self.version(name)
-        if current:
-            text = _read_text(self.spark, f"{self._manifest_dir(name)}/{current:08d}.json")
-            return list(json.loads(text)["segments"])
+        manifest = self._manifest(name)
+        if manifest is not None:
+            return list(manifest["segments"])
         if self.seed:
             seeded = f"{self.seed}/{name}.parquet"
             if path_exists(self.spark, seeded):
@@ -135,9 +145,9 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def _commit(self, name: str, segments: list[str]) -> None:
+    def _commit(self, name: str, segments: list[str], tags: list[str] | None = None) -> None:
         version = self.version(name) + 1
-        body = json.dumps({"version": version, "segments": segments})
+        body = json.dumps({"version": version, "segments": segments, "tags": tags or []})
         fs, hdir = _fs(self.spark, self._manifest_dir(name))
         fs.mkdirs(hdir)
         _write_text_atomically(self.spark, f"{self._manifest_dir(name)}/{version:08d}.json", body)
@@ -148,9 +158,16 @@ class TableStore:
         self._commit(name, [segment])
         return self.read(name, schema)
 
-    def append(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
-        """Add the rows of ``df`` to ``name`` in one commit; return the table as read back."""
-        before = self.segments(name) or []
-        segment = self._new_segment(name, df, schema)
-        self._commit(name, before + [segment])
+    def append(self, name: str, df: DataFrame, schema: StructType | None = None,
+               tag: str | None = None) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` in one commit; return the table as read back.
+
+        With a ``tag`` (for example a streaming batch id) the append happens at
+        most once: a replayed append whose tag is already committed is skipped.
+        """
+        done = self.tags(name)
+        if tag is None or tag not in done:
+            before = self.segments(name) or []
+            segment = self._new_segment(name, df, schema)
+            self._commit(name, before + [segment], sorted(done | {tag}) if tag else sorted(done))
         return self.read(name, schema)
