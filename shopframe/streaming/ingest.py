@@ -1,64 +1,65 @@
 """Incremental ingest of delivered lines, once per row_id.
 
-Every delivered copy of a line goes through a keyed state (one small entry
-per row_id, kept by Structured Streaming in its checkpointed state store).
-The first time a row_id shows up, the copy with the earliest received_at in
-that micro-batch is emitted and the key is marked seen; later copies
-(re-deliveries) emit nothing. The output goes to a Parquet file sink, whose
-commit log makes each micro-batch's files visible exactly once, so stopping
-and restarting the job at any point neither loses nor repeats a line. No
-watermark is set: old orders and late rows are ingested like any other.
+Two native stateful steps, both kept by Structured Streaming in its
+checkpointed state store and keyed by row_id:
+
+1. a running ``min_by`` per row_id picks the copy with the earliest
+   received_at (then smallest batch_no) among all copies seen so far, however
+   the copies were split into micro-batches; in update mode it re-emits the
+   current winner of every row_id touched by a micro-batch;
+2. ``dropDuplicates(row_id)`` over those emissions lets only the first
+   emission of each row_id through, so a re-delivered line writes nothing.
+
+Each micro-batch's new lines are appended to the lines table in one commit
+tagged with the micro-batch id, so a micro-batch replayed after a restart is
+never written twice. No watermark is set: old orders and late rows are
+ingested like any other, and the state keeps every row_id (a RocksDB state
+store keeps that on disk).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from shopframe.sources import schemas
+from shopframe.sources.store import TableStore
 from shopframe.streaming.deliveries import delivery_stream, run_until_caught_up
 
-INGESTED_COLUMNS = [*schemas.LINES.fieldNames(), "batch_no"]
-INGESTED_SCHEMA = (
-    "row_id bigint, order_id string, product_id string, postal_code int, sales double, "
-    "quantity int, discount double, profit double, batch_no int"
-)
-
-
-def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-received copy of a row_id the first time the row_id is seen."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    earliest = rows.sort_values(["received_at", "batch_no"], kind="stable").head(1)
-    state.update((True,))
-    yield earliest[INGESTED_COLUMNS]
+INGESTED_COLUMNS = ["row_id", "order_id", "product_id", "postal_code", "sales", "quantity",
+                    "discount", "profit", "batch_no"]
+LINES_TABLE = "lines"
 
 
 def ingested_lines(deliveries: DataFrame) -> DataFrame:
-    """Streaming lines, one per row_id, from a stream of delivered extract rows."""
-    return deliveries.select(*INGESTED_COLUMNS, "received_at").groupBy("row_id").applyInPandasWithState(
-        first_copy,
-        outputStructType=INGESTED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """Streaming new lines (update mode): the earliest copy of each row_id, emitted once."""
+    values = [c for c in INGESTED_COLUMNS if c != "row_id"]
+    earliest = F.min_by(F.struct(*values), F.struct("received_at", "batch_no"))
+    return (
+        deliveries.groupBy("row_id").agg(earliest.alias("_copy"))
+        .select("row_id", *[f"_copy.{c}" for c in values])
+        .dropDuplicates(["row_id"])
     )
 
 
 def ingest_deliveries(spark: SparkSession, landing: str, out: str,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest everything landed so far into ``out/lines``; return the lines table.
+    """Ingest everything landed so far into the ``lines`` table under ``out``.
 
     Progress lives in ``out/_checkpoint``; call again after new deliveries
     land (or after a stop) and only the new rows are processed.
     """
+    store = TableStore(spark, out)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        store.append(LINES_TABLE, batch, tag=str(batch_id))
+
     stream = delivery_stream(spark, landing, files_per_trigger or 16)
-    writer = ingested_lines(stream).writeStream.format("parquet").outputMode("append") \
-        .option("path", f"{out}/lines")
+    writer = ingested_lines(stream).writeStream.outputMode("update").foreachBatch(append_new)
     run_until_caught_up(writer, f"{out}/_checkpoint")
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out}/lines")
+    if not store.has(LINES_TABLE):
+        return spark.createDataFrame([], ingested_schema(stream))
+    return store.read(LINES_TABLE)
+
+
+def ingested_schema(deliveries: DataFrame):
+    return deliveries.select(*INGESTED_COLUMNS).schema

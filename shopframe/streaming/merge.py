@@ -40,9 +40,17 @@ def versioned_winners(rows: DataFrame, role: str) -> DataFrame:
 
 
 def record_changes(batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    """Append one micro-batch's winners to the five change logs, lines last."""
-    for role in schemas.ROLES:
-        store.append(change_log_name(role), versioned_winners(batch, role), tag=str(batch_id))
+    """Append one micro-batch's winners to the five change logs, lines last.
+
+    The micro-batch feeds five writes, so it is kept in memory for the call
+    instead of being read from the landing files five times.
+    """
+    batch.persist()
+    try:
+        for role in schemas.ROLES:
+            store.append(change_log_name(role), versioned_winners(batch, role), tag=str(batch_id))
+    finally:
+        batch.unpersist()
 
 
 def compact_changes(spark: SparkSession, store: TableStore, base: TableStore) -> DataFrame:
