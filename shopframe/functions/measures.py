@@ -32,8 +32,8 @@ def as_double(c: str | Column) -> Column:
 
 
 def no_negative_zero(c: Column) -> Column:
-    """Map -0.0 to 0.0 so equal values print and hash alike."""
-    return F.when(c == 0, F.lit(0.0)).otherwise(c)
+    """Map -0.0 to 0.0 (IEEE: -0.0 + 0.0 = 0.0) so equal values print and hash alike."""
+    return c + F.lit(0.0)
 
 
 def percent(part: str | Column, whole: str | Column, digits: int) -> Column:
@@ -65,12 +65,21 @@ def int_avg(c: str | Column) -> Column:
     return truncated_mean(F.sum(col(c)), F.count(col(c)))
 
 
-def with_share(df: DataFrame, value: str, name: str, digits: int = 2) -> DataFrame:
-    """Add ``name`` = round(100 * value / sum of value over all rows of df, digits).
+def with_shares(df: DataFrame, shares: dict[str, str], digits: int = 2) -> DataFrame:
+    """Add, per ``{value: name}``, name = round(100 * value / sum of value over all rows, digits).
 
-    The total is a scalar subquery over the same grouped rows, so the share
-    needs neither a join nor a window that funnels every row into one task.
-    Shares are NULL when the total is 0 or NULL, and may be negative or above 100.
+    All totals come from one scalar subquery over the same grouped rows (a
+    struct of sums), so shares need neither a join nor a window that funnels
+    every row into one task, and adaptive execution reuses the grouped rows'
+    shuffle for the subquery. Shares are NULL when the total is 0 or NULL, and
+    may be negative or above 100.
     """
-    total = df.select(F.sum(value)).scalar()
-    return df.withColumn(name, percent(F.col(value), total, digits))
+    totals = df.select(F.struct(*[F.sum(v).alias(f"t{i}") for i, v in enumerate(shares)])).scalar()
+    for i, (value, name) in enumerate(shares.items()):
+        df = df.withColumn(name, percent(F.col(value), totals.getField(f"t{i}"), digits))
+    return df
+
+
+def with_share(df: DataFrame, value: str, name: str, digits: int = 2) -> DataFrame:
+    """Add one share column (see with_shares)."""
+    return with_shares(df, {value: name}, digits)
