@@ -120,3 +120,26 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
         for a, b in zip(bounds[:-1], bounds[1:]):
             found = np.sort(runs(hashes[a:b], width))
             yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+
+class Known:
+    """Finds which of many hashes are among some known ones; one bit rules out most of them."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self._bits = np.zeros(1 << 20, bool)
+        self._bits[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that hold a known one, and its number in ``keys``."""
+        at = np.flatnonzero(self._bits[hashes >> np.uint64(44)])
+        if not len(at):
+            return at, at
+        key = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
+        same = self.keys[key] == hashes[at]
+        return at[same], key[same]
+
+
+def characters(data: np.ndarray, row: int, *places: int) -> list[int]:
+    """Byte places in a text that begins at byte ``row``, as numbers of its characters."""
+    return [int(np.count_nonzero(data[row:at] & 0xC0 != 0x80)) for at in places]
