@@ -169,6 +169,22 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": names, "b": root, "links": linked @ copies})
 
 
+def exact_links(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact links between the sets of each candidate group.
+
+    ``near`` has node (a set_id) and root (its group); ``sets`` has set_id,
+    root, copies (documents with that set) and tokens. Large groups are cut into
+    blocks, and each task compares two. Returns a, b and links: for each set and
+    task, a set it can reach there, and the documents linked with it.
+    """
+    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (sets.join(blocks, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+                     "part", "set_id", "copies", "tokens"))
+    return saved(dealt.groupBy("root", "left", "right").applyInArrow(_compare, "a long, b long, links long"))
+
+
 def jaccard_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by a shingle-set similarity of 0.75 or more.
 
@@ -190,13 +206,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     near = saved(components(_candidates(docs, common.view(np.uint64))))
     sets = _sets(docs, membership(near, "node")).join(near.withColumnRenamed("node", "set_id"), "set_id").join(
         distinct.select("set_id", "copies"), "set_id")
-    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (sets.join(blocks, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-                     "part", "set_id", "copies", "tokens"))
-    compared = saved(dealt.groupBy("root", "left", "right").applyInArrow(_compare, "a long, b long, links long"))
-
+    compared = exact_links(near, sets)
     group = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     known = (distinct.join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
