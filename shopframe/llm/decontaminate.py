@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.llm.shingles import Known, characters, row_slices, runs, text_buffer, words
@@ -136,14 +136,17 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, that hold no copy of a benchmark item; null texts stay."""
-    for items in item_blocks(benchmark):
-        def clean(texts: Iterator[pa.Array], items: Items = items) -> Iterator[pa.Array]:
+    def holds_none(items: Items) -> Column:
+        def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in texts:
                 kept = np.ones(len(column), bool)
                 kept[[row for row, *_ in items.find(column)]] = False
                 yield pa.array(kept)
 
-        docs = docs.where(F.arrow_udf(clean, "boolean")(F.col("text").cast("string")))
+        return F.arrow_udf(clean, "boolean")(F.col("text").cast("string"))
+
+    for items in item_blocks(benchmark):
+        docs = docs.where(holds_none(items))
     return docs
 
 
