@@ -20,6 +20,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def narrow(tokens: np.ndarray) -> bytes:
+    """40 bits of each hash: enough to tell the elements of a few thousand sets apart, in little space."""
+    return np.ascontiguousarray(tokens).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def widen(data: bytes) -> np.ndarray:
+    """The hashes that ``narrow`` packed."""
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tie ids with the same key to the smallest of them.
 
@@ -62,7 +74,7 @@ def links_by_key(docs: DataFrame, keyed: Callable[[pa.RecordBatch], Iterable[tup
             for i, k, v in rows:
                 table, place = np.unique(v, return_inverse=True)
                 small = np.uint16 if len(table) <= 1 << 16 else np.uint32
-                packed.append((i, (k & np.uint64(2**40 - 1)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                packed.append((i, narrow(k),
                                table.tobytes(), place.astype(small).tobytes(), None, None))
             for s in range(0, len(a), 100_000):
                 packed.append((int(a[s] % buckets), b"", b"", b"", a[s:s + 100_000].tobytes(), b[s:s + 100_000].tobytes()))
@@ -78,9 +90,7 @@ def links_by_key(docs: DataFrame, keyed: Callable[[pa.RecordBatch], Iterable[tup
                 pairs.append(np.stack([np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)], 1))
                 continue
             n = len(k) // 5
-            wide = np.zeros((n, 8), np.uint8)
-            wide[:, :5] = np.frombuffer(k, np.uint8).reshape(n, 5)
-            keys.append(wide.view(np.uint64).ravel())
+            keys.append(widen(k))
             ids.append(np.frombuffer(v, np.int64)[np.frombuffer(p, np.uint16 if len(p) == 2 * n else np.uint32)])
         if keys:
             _, _, a, b = stars(np.concatenate(keys), np.concatenate(ids))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.graph import components, holds, links_by_key, membership, saved
+from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, saved, widen
 from shopframe.llm.shingles import mix, shingle_sets
 
 BAND = 1.5         # each size band ends at this multiple of its start
@@ -122,7 +122,7 @@ def _sets(docs: DataFrame, wanted: bytes) -> DataFrame:
             found = {}
             for tokens in shingle_sets(batch.column(0)):
                 if len(tokens) and (name := set_id(tokens)) not in found and holds(wanted, np.array([name]))[0]:
-                    found[name] = tokens.tobytes()
+                    found[name] = narrow(tokens)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                                              names=["set_id", "tokens"])
 
@@ -152,7 +152,7 @@ def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(table: pa.Table) -> pa.Table:
     """Exact links in one block, or between two: each set's smallest reachable set and its linked documents."""
     names, copies = table["set_id"].to_numpy(), table["copies"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["tokens"].to_pylist()]
+    sets = [widen(x) for x in table["tokens"].to_pylist()]
     sizes = np.array([len(x) for x in sets])
     linked = 7 * _common_counts(sets).astype(np.int64) >= 3 * (sizes[:, None] + sizes)
     np.fill_diagonal(linked, False)
