@@ -6,7 +6,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,11 +68,10 @@ def int_avg(c: str | Column) -> Column:
 def with_shares(df: DataFrame, shares: dict[str, str], digits: int = 2) -> DataFrame:
     """Add, per ``{value: name}``, name = round(100 * value / sum of value over all rows, digits).
 
-    All totals come from one scalar subquery over the same grouped rows (a
-    struct of sums), so shares need neither a join nor a window that funnels
-    every row into one task, and adaptive execution reuses the grouped rows'
-    shuffle for the subquery. Shares are NULL when the total is 0 or NULL, and
-    may be negative or above 100.
+    All totals come from one scalar subquery over the same grouped rows, so even
+    many groups are never gathered in one task. The groups' shuffle is read once
+    if all their measures are in ``shares``. Shares are NULL when the total is 0
+    or NULL, and may be negative or above 100.
     """
     totals = df.select(F.struct(*[F.sum(v).alias(f"t{i}") for i, v in enumerate(shares)])).scalar()
     for i, (value, name) in enumerate(shares.items()):
@@ -81,5 +80,9 @@ def with_shares(df: DataFrame, shares: dict[str, str], digits: int = 2) -> DataF
 
 
 def with_share(df: DataFrame, value: str, name: str, digits: int = 2) -> DataFrame:
-    """Add one share column (see with_shares)."""
-    return with_shares(df, {value: name}, digits)
+    """Add one share column to few groups, such as categories, places or periods.
+
+    The total is taken over the grouped rows themselves, so the table behind
+    them is read once. See with_shares for many groups.
+    """
+    return df.withColumn(name, percent(F.col(value), F.sum(value).over(Window.partitionBy()), digits))
