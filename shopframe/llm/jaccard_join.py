@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, saved, widen
@@ -169,17 +169,37 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": names, "b": root, "links": linked @ copies})
 
 
-def exact_links(near: DataFrame, sets: DataFrame) -> DataFrame:
+def exact_links(sizes: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact links between the sets of each candidate group.
 
-    ``near`` has node (a set_id) and root (its group); ``sets`` has set_id,
-    root, copies (documents with that set) and tokens. Large groups are cut into
-    blocks, and each task compares two. Returns a, b and links: for each set and
-    task, a set it can reach there, and the documents linked with it.
+    ``sizes`` has set_id, root (its group) and n (elements); ``sets`` has these,
+    copies (documents with that set) and tokens. Linked sets differ by a third
+    in size at most, so a group is cut into steps of that ratio, and sets meet
+    only those of their own step and the next. Large steps are cut into blocks,
+    and each task compares two. Returns a, b and links: for each set and task, a
+    set it can reach there, and the documents linked with it.
     """
-    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (sets.join(blocks, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    def step(n: str) -> Column:
+        return F.floor(F.log(F.col(n).cast("double")) / np.log(4 / 3) - 1e-9).cast("int")
+
+    blocks = sizes.groupBy("root", step("n").alias("step")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # For each step, the blocks of it and of its neighbours.
+    around = blocks.select("root", "step", "blocks", *(F.lit(None).cast("int").alias(c) for c in ("below", "above"))).unionByName(
+        blocks.select("root", (F.col("step") + 1).alias("step"), F.lit(None).cast("int").alias("blocks"), F.col("blocks").alias("below"),
+                      F.lit(None).cast("int").alias("above"))).unionByName(
+        blocks.select("root", (F.col("step") - 1).alias("step"), F.lit(None).cast("int").alias("blocks"), F.lit(None).cast("int").alias("below"),
+                      F.col("blocks").alias("above"))).groupBy("root", "step").agg(
+        *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("blocks", "below", "above"))).where("blocks > 0")
+    # A block is named step * 2^32 + number; the name also tells which block a set is from.
+    name = lambda shift, number: (F.col("step") + shift).cast("long") * (1 << 32) + number
+
+    def named(count: str, shift: int) -> Column:
+        numbers = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(numbers, lambda i: name(shift, i))
+
+    others = F.concat(named("below", -1), named("blocks", 0), named("above", 1))
+    dealt = (sets.withColumn("step", step("n")).join(around, ["root", "step"])
+             .withColumn("part", name(0, F.pmod(F.xxhash64("set_id"), "blocks"))).withColumn("other", F.explode(others))
              .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
                      "part", "set_id", "copies", "tokens"))
     return saved(dealt.groupBy("root", "left", "right").applyInArrow(_compare, "a long, b long, links long"))
@@ -201,15 +221,15 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
               .orderBy(F.desc("n"), "token").limit(COMMON_MOST).toPandas()["token"].to_numpy(np.int64))
     rows = described.where("token is null").select("doc_id", "n", "set_id")
     distinct = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("n").alias("n"))
 
-    near = saved(components(_candidates(docs, common.view(np.uint64))))
-    sets = _sets(docs, membership(near, "node")).join(near.withColumnRenamed("node", "set_id"), "set_id").join(
-        distinct.select("set_id", "copies"), "set_id")
+    near = saved(components(_candidates(docs, common.view(np.uint64))).withColumnRenamed("node", "set_id")
+                 .join(distinct, "set_id").select("set_id", "root", "n", "copies"))
+    sets = _sets(docs, membership(near, "set_id")).join(near, "set_id")
     compared = exact_links(near, sets)
     group = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
-    known = (distinct.join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
+    known = (distinct.drop("n").join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     firsts = known.groupBy("root").agg(F.min("first").alias("component_id"))
     known = known.join(firsts, "root").select("set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
