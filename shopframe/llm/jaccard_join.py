@@ -11,8 +11,10 @@ where a segment's subset is equal. The steps:
    elements that are not common across the corpus come first, so a passage in
    very many documents does not draw them together. For the smallest sets a
    single segment with its one-deletion neighbourhood is cheaper, and is used.
-3. Shared subsets tie documents into candidate groups, in which all sets are
-   compared exactly, block by block.
+3. Shared subsets tie documents into candidate groups. Linked sets share three
+   quarters of their elements, so a set with more than a quarter of its own
+   elements in no other candidate is left out.
+4. The remaining sets of each group are compared exactly, block by block.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SPARE = 0.3        # share of further segments to choose from
 COMMON_SHARE = 300  # a shingle is common if one in so many documents of a batch has it
 COMMON_MOST = 50_000
 BLOCK = 1024       # sets compared with each other in one task
+CHUNK = 4096       # sets whose elements are dealt out together
 
 
 def bands(most: int = 1 << 40) -> np.ndarray:
@@ -169,20 +172,65 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": names, "b": root, "links": linked @ copies})
 
 
-def exact_links(sizes: DataFrame, sets: DataFrame) -> DataFrame:
+def _can_link(sets: DataFrame) -> DataFrame:
+    """The set_id of each set that has at most a quarter of its elements to itself.
+
+    Elements are dealt out by hash and counted there. The places of those seen
+    once go back to the chunk of sets that they came from, two bytes each.
+    """
+    buckets = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), CHUNK):
+                names, packed = (batch.column(i).slice(first, CHUNK) for i in (0, 1))
+                tokens = [widen(x) for x in packed.to_pylist()]
+                sizes = np.array([len(x) for x in tokens], np.int64)
+                owner, tokens = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes), np.concatenate(tokens)
+                bucket = (tokens % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                rows = [(i, names[0].as_py(), narrow(tokens[order[a:b]]), owner[order[a:b]].tobytes(), None, None)
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                rows[0] = (*rows[0][:4], names.to_numpy(zero_copy_only=False).tobytes(), sizes.tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
+                    names=["bucket", "chunk", "tokens", "owner", "names", "sizes"])
+
+    def alone(table: pa.Table) -> pa.Table:
+        parts = [widen(x) for x in table["tokens"].to_pylist()]
+        _, place, seen = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        once = np.split(seen[place] == 1, np.cumsum([len(x) for x in parts])[:-1])
+        owner = [np.frombuffer(x, np.uint16)[o].tobytes() for x, o in zip(table["owner"].to_pylist(), once)]
+        return pa.table({"chunk": table["chunk"], "owner": pa.array(owner, pa.binary()), "names": table["names"], "sizes": table["sizes"]})
+
+    def keep(table: pa.Table) -> pa.Table:
+        names, sizes = (np.frombuffer(next(x for x in table[c].to_pylist() if x), np.int64) for c in ("names", "sizes"))
+        count = np.bincount(np.frombuffer(b"".join(table["owner"].to_pylist()), np.uint16), minlength=len(names))
+        return pa.table({"set_id": names[4 * count <= sizes]})
+
+    dealt = sets.select("set_id", "tokens").mapInArrow(deal, "bucket int, chunk long, tokens binary, owner binary, names binary, sizes binary")
+    counted = dealt.groupBy("bucket").applyInArrow(alone, "chunk long, owner binary, names binary, sizes binary")
+    return counted.groupBy("chunk").applyInArrow(keep, "set_id long")
+
+
+def exact_links(sets: DataFrame) -> DataFrame:
     """Exact links between the sets of each candidate group.
 
-    ``sizes`` has set_id, root (its group) and n (elements); ``sets`` has these,
-    copies (documents with that set) and tokens. Linked sets differ by a third
+    ``sets`` has set_id (once each), root (its group), n (elements), copies
+    (documents with that set) and tokens, and is best saved. Sets that have too
+    much to themselves are left out first. Linked sets differ by a third
     in size at most, so a group is cut into steps of that ratio, and sets meet
     only those of their own step and the next. Large steps are cut into blocks,
     and each task compares two. Returns a, b and links: for each set and task, a
     set it can reach there, and the documents linked with it.
     """
+    sets = saved(sets.join(_can_link(sets), "set_id"))
+
     def step(n: str) -> Column:
         return F.floor(F.log(F.col(n).cast("double")) / np.log(4 / 3) - 1e-9).cast("int")
 
-    blocks = sizes.groupBy("root", step("n").alias("step")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = sets.groupBy("root", step("n").alias("step")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # For each step, the blocks of it and of its neighbours.
     around = blocks.select("root", "step", "blocks", *(F.lit(None).cast("int").alias(c) for c in ("below", "above"))).unionByName(
         blocks.select("root", (F.col("step") + 1).alias("step"), F.lit(None).cast("int").alias("blocks"), F.col("blocks").alias("below"),
@@ -225,8 +273,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
 
     near = saved(components(_candidates(docs, common.view(np.uint64))).withColumnRenamed("node", "set_id")
                  .join(distinct, "set_id").select("set_id", "root", "n", "copies"))
-    sets = _sets(docs, membership(near, "set_id")).join(near, "set_id")
-    compared = exact_links(near, sets)
+    compared = exact_links(saved(_sets(docs, membership(near, "set_id")).join(near, "set_id")))
     group = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     known = (distinct.drop("n").join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
