@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming jobs remember every row_id; this store keeps them on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoints that cut a job's lineage are removed once their DataFrame is
     # no longer referenced, so the shared folder does not fill up run by run.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

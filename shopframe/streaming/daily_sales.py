@@ -49,4 +49,7 @@ def stream_daily_sales(spark: SparkSession, landing: str, out: str,
     totals = daily_region_totals(delivery_stream(spark, landing, files_per_trigger or 16))
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     run_until_caught_up(writer, f"{out}/_checkpoint")
+    if not store.has(RESULT_TABLE):  # nothing has landed yet
+        return spark.createDataFrame(
+            [], "order_date date, region string, lines bigint, total_sales double, total_profit double")
     return store.read(RESULT_TABLE)

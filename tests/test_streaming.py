@@ -94,3 +94,10 @@ def test_streamed_merge_equals_batch_merge(spark, odd, scratch):
     _, want = duck_rows(odd, merge.MERGE_EXTRACT_INTO_MODEL_SQL)
     ok, why = rows_match(spark_rows(report), want)
     assert ok, why
+
+
+def test_daily_sales_of_an_empty_landing_folder(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    result = stream_daily_sales(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert result.columns == ["order_date", "region", "lines", "total_sales", "total_profit"]
+    assert result.count() == 0
