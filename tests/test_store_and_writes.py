@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopframe.plans import dashboard, jobs, loads, merge, quality, storage, views
+from shopframe.plans import dashboard, deliveries, jobs, loads, merge, quality, storage, views
 from shopframe.sources import schemas
 from shopframe.sources.model import read_extract, read_model
 from shopframe.sources.store import TableStore
@@ -122,3 +122,21 @@ def test_whole_job_artifacts_hold_their_queries_rows(spark, data_dir, scratch):
     # rerun replaces every artifact with the same rows
     again = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, out).collect()}
     assert again == counts
+
+
+def test_dashboard_tables_hold_the_rows_of_their_reports(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    dashboard.refresh_dashboard_tables(spark, folder, scratch)
+    store = TableStore(spark, scratch)
+    for name, report in dashboard.dashboard_frames(spark, folder).items():
+        assert sorted(map(repr, store.read(name).collect())) == sorted(map(repr, report.collect())), name
+
+
+def test_clean_and_quarantined_rows_make_up_the_extract(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    failing = deliveries.quarantine_extract_rows(spark, folder, scratch)
+    clean = TableStore(spark, scratch).read("extract_clean")
+    extract = read_extract(spark, folder)
+    together = clean.unionByName(failing.drop("reasons"))
+    assert failing.count() > 0
+    assert together.exceptAll(extract).isEmpty() and extract.exceptAll(together).isEmpty()
