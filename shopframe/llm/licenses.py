@@ -5,10 +5,16 @@ of every few neighbours, the least is kept. These fingerprints form an inverted
 index. Documents are looked up in it, and where fingerprints of a text lie close
 together, a sequence alignment in a band around them tells how much of the text
 is there and where.
+
+One-line statements are too short for that: one changed word can touch every run
+of three. They are looked up by all pairs of words that hold a name, such as
+"the MIT", and count only with all their names, so that "Licensed under the BSD
+License." is not taken for another licence with one word changed.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,6 +29,7 @@ from shopframe.llm.shingles import Known, characters, row_slices, runs, text_buf
 GRAM = 3          # words in a fingerprint
 NEIGHBOURS = 4    # a shared stretch of 6 words has a shared fingerprint
 BAND = 8          # words that may be missing or added between fingerprints
+STATEMENT = 15    # a text of so many words at most is a one-line statement
 COVERAGE = 0.75   # least share of a text's words that counts
 REMEMBERED = 10_000
 
@@ -35,6 +42,16 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
+def plain(word: str) -> str:
+    """A word in lower case, without the punctuation around it."""
+    return re.sub(r"^\W+|\W+$", "", word).lower()
+
+
+def named(text: str) -> list[bool]:
+    """Which words of a statement are names: those after the first with a capital or a digit."""
+    return [i > 0 and bool(re.search(r"[A-Z0-9]", word)) for i, word in enumerate(text.split())]
+
+
 def align(template: list[int], text: list[int], low: int, high: int) -> tuple[int, int, int]:
     """The best local alignment of two word lists: matched words, and its start and end in ``text``.
 
@@ -64,14 +81,28 @@ class Licenses:
 
     def __init__(self, texts: dict[str, list[str]]):
         self.names = [name for name, versions in texts.items() for _ in versions]
-        _, _, hashes, bounds = words(pa.array([x for versions in texts.values() for x in versions], pa.string()))
+        versions = [x for versions in texts.values() for x in versions]
+        _, _, hashes, bounds = words(pa.array(versions, pa.string()))
         self.texts = [hashes[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
-        grams = [runs(hashes[a:b], GRAM) for a, b in zip(bounds[:-1], bounds[1:])]
-        prints = [(int(g[at]), n, int(at)) for n, g in enumerate(grams) for at in winnowed(g)]
-        self.known = Known(np.array([key for key, _, _ in prints], np.uint64))
-        self.index = [[] for _ in self.known.keys]
-        for key, number, at in prints:
-            self.index[np.searchsorted(self.known.keys, np.uint64(key))].append((number, at))
+        self.required, prints = [], {2: [], GRAM: []}
+        for number, (text, a, b) in enumerate(zip(versions, bounds[:-1], bounds[1:])):
+            names = named(text) if b - a <= STATEMENT else []
+            self.required.append({plain(word) for word, name in zip(text.split(), names) if name})
+            width = 2 if any(names) or b - a < GRAM else GRAM
+            grams = runs(hashes[a:b], width)
+            if any(names):
+                places = [at for at in range(len(grams)) if any(names[at:at + width])]
+            else:
+                places = range(len(grams)) if b - a <= STATEMENT else winnowed(grams)
+            prints[width] += [(int(grams[at]), number, int(at)) for at in places]
+        self.indexes = []
+        for width, found in prints.items():
+            if found:
+                known = Known(np.array([key for key, _, _ in found], np.uint64))
+                index = [[] for _ in known.keys]
+                for key, number, at in found:
+                    index[np.searchsorted(known.keys, np.uint64(key))].append((number, at))
+                self.indexes.append((width, known, index))
         self.aligned = {}
 
     def _align(self, number: int, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
@@ -82,7 +113,19 @@ class Licenses:
             self.aligned[key] = align(self.texts[number], text.tolist(), low, high)
         return self.aligned[key]
 
-    def _matches(self, hits: dict[int, list[tuple[int, int]]], hashes: np.ndarray, first: int, last: int) -> Iterator[tuple]:
+    def _names_stand(self, number: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray,
+                     a: int, b: int, missing: int, first: int, last: int) -> bool:
+        """Whether words ``a`` to ``b`` hold all names of a statement; its outer words may stand there with other punctuation."""
+        if not self.required[number]:
+            return True
+        text = self.texts[number]
+        a = a if hashes[a] == text[0] else max(first, a - missing)
+        b = b if hashes[b - 1] == text[-1] else min(last, b + missing)
+        found = data[starts[a]:ends[b - 1]].tobytes().decode("utf-8", "replace")
+        return self.required[number] <= {plain(word) for word in found.split()}
+
+    def _matches(self, hits: dict[int, list[tuple[int, int]]], data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                 hashes: np.ndarray, first: int, last: int) -> Iterator[tuple]:
         """(matched, coverage, start, end, licence) of each place in a document where a text begins."""
         for number, found in hits.items():
             size, found = len(self.texts[number]), sorted(found)
@@ -96,25 +139,27 @@ class Licenses:
                 low, high = group[0][0] - BAND, group[-1][0] + BAND
                 a, b = max(first, low), min(last, high + size)
                 matched, start, end = self._align(number, hashes[a:b], low - a, high - a)
-                if matched >= COVERAGE * size:
+                if matched >= COVERAGE * size and self._names_stand(
+                        number, data, starts, ends, hashes, a + start, a + end, size - matched, first, last):
                     yield matched, matched / size, a + start, a + end, self.names[number]
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, str, float, int, int, int]]:
         """(row, licence, coverage, matched words, start, end) for a text column; places count characters."""
         for first_row, part in row_slices(column):
             starts, ends, hashes, bounds = words(part)
-            if len(hashes) < GRAM:
-                continue
-            at, key = self.known.find(runs(hashes, GRAM))
-            rows, hits = np.searchsorted(bounds, at, "right") - 1, defaultdict(lambda: defaultdict(list))
-            for row, place, k in zip(rows.tolist(), at.tolist(), key.tolist()):
-                for number, offset in self.index[k]:
-                    hits[row][number].append((place - offset, offset))
+            hits = defaultdict(lambda: defaultdict(list))
+            for width, known, index in self.indexes:
+                at, key = known.find(runs(hashes, width))
+                rows = np.searchsorted(bounds, at, "right") - 1
+                for row, place, k in zip(rows.tolist(), at.tolist(), key.tolist()):
+                    for number, offset in index[k]:
+                        hits[row][number].append((place - offset, offset))
             data, offsets = text_buffer(part) if hits else (None, None)
             for row, found in sorted(hits.items()):
                 taken = []
-                for matched, coverage, a, b, name in sorted(self._matches(found, hashes, int(bounds[row]), int(bounds[row + 1])),
-                                                            key=lambda x: (-x[0], -x[1], x[2:])):
+                for matched, coverage, a, b, name in sorted(
+                        self._matches(found, data, starts, ends, hashes, int(bounds[row]), int(bounds[row + 1])),
+                        key=lambda x: (-x[0], -x[1], x[2:])):
                     if all(b <= c or a >= d for c, d in taken):  # the text with most words wins a place
                         taken.append((a, b))
                         yield first_row + row, name, coverage, matched, *characters(data, offsets[row], starts[a], ends[b - 1])
@@ -124,7 +169,7 @@ def licensed_passages(docs: DataFrame, texts: dict[str, list[str]] = LICENSE_TEX
     """Licence texts in documents: doc_id, license, coverage, matched_words, start, end.
 
     ``docs`` has doc_id and text; other columns are ignored. ``texts`` has known
-    texts for each licence, of three words or more. ``coverage`` is the share of
+    texts for each licence, of two words or more. ``coverage`` is the share of
     the text's words that match, 0.75 at least; ``start`` and ``end`` count
     characters. Where several texts fit, the one with most matching words is
     reported. Null and empty texts hold none; repeated rows are reported each;
