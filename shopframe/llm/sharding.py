@@ -1,81 +1,88 @@
 """Deal documents into shards of even size, with copies of a text side by side.
 
-Balanced label propagation: documents with equal texts are linked. They start
-anywhere; in each round, every linked document looks where most of its
-neighbours are and moves there if that shard has room for it. Documents without
-links go last: they fill up what room each shard has left.
+Equal texts form groups. Large groups come first, the largest ahead: each goes
+whole to the fullest shard that has room for it, and only one that fits nowhere is
+cut, into as few parts as the room allows. Small groups follow, whole as well, and
+then the documents without copies, which level the shards.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.graph import saved
 
 SHARDS = 24
-ROUNDS = 6
-FILL = 0.97       # share of an even shard that linked documents may take
-CELLS = 1 << 16   # the last documents are dealt out in so many parts
+LARGE = 0.01      # share of an even shard from which a group is placed by itself
+CELLS = 1 << 16   # small groups, and then single documents, are dealt out in so many parts
 PARTS = 64        # a shard's documents are numbered in so many parts
 HEAD = 8          # bytes that each document takes besides its text
 
 
-def _chance(*of: Column) -> Column:
-    """A number from 0 to 1 that depends on the values alone."""
-    return F.pmod(F.xxhash64(*of), F.lit(1_000_003)) / 1_000_003
-
-
-def _by_shard(values: list[float]) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), F.col("shard") + 1)
-
-
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    """Bytes in each shard."""
-    found = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
-    return [int(found.get(i, 0)) for i in range(shards)]
-
-
-def propagate(linked: DataFrame, shards: int, even: float) -> DataFrame:
-    """Move documents (doc_id, size, key, shard) towards those with the same key, as far as shards have room."""
-    for turn in range(ROUNDS):
-        load = _loads(linked, shards)
-        room = [max(0.0, FILL * even - x) for x in load]
-        there = linked.groupBy("key", "shard").agg(F.sum("size").alias("near"), F.max("size").alias("largest"))
-        # Of at most one row for each shard, the fullest that can still take a document.
-        order = Window.partitionBy("key").orderBy(F.desc(_by_shard(room) >= F.col("largest")), F.desc("near"), "shard")
-        best = there.withColumn("place", F.row_number().over(order)).where("place = 1").where(_by_shard(room) > 0).select(
-            "key", F.col("shard").alias("to"), F.col("near").alias("most"))
-        wish = saved(linked.join(there.select("key", "shard", "near"), ["key", "shard"]).join(best, "key", "left")
-                     .withColumn("to", F.expr("if(to != shard and (most > near or most = near and to < shard), to, null)")))
-        asked = {i: int(n) for i, n in wish.where("to is not null").groupBy("to").agg(F.sum("size")).collect()}
-        if not asked:
-            break
-        quota = F.element_at(F.array(*(F.lit(min(1.0, room[i] / max(1, asked.get(i, 0)))) for i in range(shards))), F.col("to") + 1)
-        # Small groups move whole; of large ones, so many documents as fit.
-        unit = F.when(F.col("most") + F.col("near") < even / 100, F.col("key")).otherwise(F.col("doc_id"))
-        linked = saved(wish.withColumn("shard", F.when(F.col("to").isNotNull() & (_chance(unit, F.lit(turn)) < quota), F.col("to"))
-                                       .otherwise(F.col("shard"))).select("doc_id", "size", "crc", "key", "shard"))
-    return linked
-
-
-def fill(placed: DataFrame, free: DataFrame, shards: int, even: float) -> DataFrame:
-    """Place free documents, and those that overfull shards must give back, where room is left."""
-    over = _by_shard([max(0.0, 1 - even / x) if x else 0.0 for x in _loads(placed, shards)])
-    back = _chance("doc_id", F.lit("back")) < over
-    placed, free = placed.where(~back), free.unionByName(placed.where(back).drop("shard"))
-    free = free.withColumn("cell", F.pmod(F.xxhash64("doc_id", F.lit("cell")), F.lit(CELLS)).cast("int"))
-    room = [(load - even, shard) for shard, load in enumerate(_loads(placed, shards))]
+def deal(rows: DataFrame, by: str, load: list[int]) -> DataFrame:
+    """Add shard: rows with the same ``by`` stay together and go where ``load`` is least; it is brought up to date."""
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64(by, F.lit("cell")), F.lit(CELLS)).cast("int"))
+    room, dealt = [(n, shard) for shard, n in enumerate(load)], []
     heapq.heapify(room)
-    dealt = []
-    for size, cell in sorted(((int(n), cell) for cell, n in free.groupBy("cell").agg(F.sum("size")).collect()), reverse=True):
-        load, shard = room[0]
-        heapq.heapreplace(room, (load + size, shard))
+    for size, cell in sorted(((int(n), cell) for cell, n in rows.groupBy("cell").agg(F.sum("size")).collect()), reverse=True):
+        least, shard = room[0]
+        heapq.heapreplace(room, (least + size, shard))
+        load[shard] = least + size
         dealt.append((cell, shard))
-    cells = free.sparkSession.createDataFrame(dealt, "cell int, shard int")
-    return placed.unionByName(free.join(F.broadcast(cells), "cell").drop("cell"))  # at most CELLS rows
+    cells = rows.sparkSession.createDataFrame(dealt, "cell int, shard int")
+    return rows.join(F.broadcast(cells), "cell").drop("cell")  # at most CELLS rows
+
+
+def plan(groups: list[tuple[int, int, int]], load: list[int], even: float) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
+    """Places for groups (bytes, key, documents), the largest first; ``load`` is brought up to date.
+
+    Returns (key, shard) of each group, with a negative number in place of the
+    shard if the group is cut, and the parts (number, first document, end, shard).
+    """
+    places, cut, parts = [], [], []
+
+    def spread(size: int, key: int, count: int) -> None:
+        number, first, each = -1 - len(cut), 0, size / count
+        cut.append(key)
+        places.append((key, number))
+        while first < count:
+            shard = min(range(len(load)), key=load.__getitem__)
+            end = min(count, first + max(1, int((even - load[shard]) / each)))
+            load[shard] += round((end - first) * each)
+            parts.append((number, first, end, shard))
+            first = end
+
+    late = []
+    for size, key, count in sorted(groups, reverse=True):
+        fits = [shard for shard, n in enumerate(load) if n + size <= even]
+        if fits:
+            shard = max(fits, key=load.__getitem__)
+            load[shard] += size
+            places.append((key, shard))
+        elif size > even:
+            spread(size, key, count)
+        else:
+            late.append((size, key, count))
+    for group in late:
+        spread(*group)
+    return places, parts
+
+
+def together(copied: DataFrame, load: list[int], even: float) -> DataFrame:
+    """Add shard to documents (doc_id, size, crc, key) that have copies; ``load`` is brought up to date."""
+    large = copied.groupBy("key").agg(F.sum("size").alias("total"), F.count("*").alias("n")).where(F.col("total") >= LARGE * even)
+    places, parts = plan([(int(x.total), x.key, x.n) for x in large.collect()], load, even)  # at most shards / LARGE groups
+    spark = copied.sparkSession
+    rows = copied.join(F.broadcast(spark.createDataFrame(places, "key long, shard int")), "key", "left")
+    placed = rows.where("shard >= 0").unionByName(deal(rows.where("shard is null").drop("shard"), "key", load))
+    if not parts:
+        return placed
+    pieces = F.broadcast(spark.createDataFrame(parts, "shard int, first long, end long, to int"))
+    pieced = numbered(rows.where("shard < 0")).join(pieces, "shard").where("slot >= first and slot < end")
+    return placed.unionByName(pieced.drop("shard", "slot", "first", "end").withColumnRenamed("to", "shard"))
 
 
 def numbered(placed: DataFrame) -> DataFrame:
@@ -93,8 +100,8 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     ``docs`` has doc_id and text; other columns are ignored. ``size`` is the
     text's UTF-8 length and 8 bytes more; shards have nearly the same total.
-    Equal texts share a shard unless they are too many for one. A null text
-    counts as an empty one. Repeated rows are placed each; an empty table gives
+    Equal texts share a shard unless they are too many for one, or for the room
+    that larger groups leave in every shard. A null text counts as an empty one. Repeated rows are placed each; an empty table gives
     an empty result.
     """
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
@@ -103,8 +110,9 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     even = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     often = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.lit(True).alias("copied"))
     rows = saved(rows.join(often, "key", "left"))
-    linked = rows.where("copied").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).drop("copied")
-    placed = fill(propagate(linked, shards, even), rows.where("copied is null").drop("copied"), shards, even)
+    load = [0] * shards
+    placed = together(rows.where("copied").drop("copied"), load, even)
+    placed = placed.unionByName(deal(rows.where("copied is null").drop("copied"), "doc_id", load))
     return numbered(placed).select("doc_id", "size", F.col("crc").alias("text_crc32"), "shard", "slot")
 
 
