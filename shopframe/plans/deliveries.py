@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.operators.keys import too_long_condition
-from shopframe.session import run_dir
 from shopframe.sources import schemas
 from shopframe.sources.model import as_model, read_extract
-from shopframe.sources.store import TableStore
+from shopframe.sources.tables import open_database, replace_table
 
 KEY_COLUMNS = ("order_id", "customer_id", "product_id", "postal_code")
 
@@ -46,11 +45,10 @@ def batch_audit(extract: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_batch_audit(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def extract_batch_audit(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Audit each delivery batch and write the audit as a table of this run."""
     audit = batch_audit(read_extract(spark, source), as_model(spark, source).lines)
-    store = TableStore(spark, out or run_dir(spark, "audit"))
-    return store.write("extract_batch_audit", audit).orderBy("batch_no")
+    return replace_table(spark, open_database(spark, database), "extract_batch_audit", audit).orderBy("batch_no")
 
 
 EXTRACT_BATCH_AUDIT_SQL = """
@@ -85,7 +83,7 @@ def quarantine(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, failing
 
 
-def quarantine_extract_rows(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def quarantine_extract_rows(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Write clean rows and quarantined rows as two tables; return the quarantined rows.
 
     Rows fail on a NULL order, customer, product or postal code, or on text
@@ -93,9 +91,9 @@ def quarantine_extract_rows(spark: SparkSession, source, out: str | None = None)
     dates and re-deliveries do not fail.
     """
     clean, failing = quarantine(read_extract(spark, source))
-    store = TableStore(spark, out or run_dir(spark, "quarantine"))
-    store.write("extract_clean", clean)
-    return store.write("extract_quarantine", failing)
+    database = open_database(spark, database)
+    replace_table(spark, database, "extract_clean", clean)
+    return replace_table(spark, database, "extract_quarantine", failing)
 
 
 def _quarantine_sql() -> str:

@@ -5,7 +5,7 @@ received_at, then larger batch_no, then larger row_id); every stored row of a
 delivered key is replaced by that one winner, NULLs and text taken as
 delivered; stored rows of other keys stay exactly as stored, repeats
 included; new keys are added. No row is refused. Each merged table replaces
-the old one in a single commit (see sources.store), and merging the same
+the old one whole (see sources.tables), and merging the same
 extract again changes nothing.
 """
 
@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.upsert import apply_upsert, key_overlap, latest_per_key
-from shopframe.session import run_dir
 from shopframe.sources import schemas
 from shopframe.sources.model import read_extract
-from shopframe.sources.store import TableStore
+from shopframe.sources.tables import open_model, replace_table
 
 
 def delivered_winners(extract: DataFrame, role: str) -> DataFrame:
@@ -34,66 +33,59 @@ def merge_table(extract: DataFrame, target: DataFrame, role: str) -> DataFrame:
     return apply_upsert(target, delivered_winners(extract, role), schemas.KEYS[role])
 
 
-def model_store(spark: SparkSession, source, out: str | None, job: str) -> TableStore:
-    """The store holding the model: ``out`` (default: a fresh run folder) seeded from ``source``."""
-    return TableStore(spark, out or run_dir(spark, job), seed=str(source))
-
-
-def _merge_one(spark: SparkSession, source, role: str, out: str | None) -> DataFrame:
-    store = model_store(spark, source, out, "merge")
+def _merge_one(spark: SparkSession, source, role: str, database: str | None) -> DataFrame:
+    database = open_model(spark, source, database)
     name = schemas.STORED_NAMES[role]
-    target = store.read(name, schemas.SCHEMAS[role])
-    merged = merge_table(read_extract(spark, source), target, role)
-    return store.write(name, merged, schemas.SCHEMAS[role])
+    merged = merge_table(read_extract(spark, source), spark.table(f"{database}.{name}"), role)
+    return replace_table(spark, database, name, merged, schemas.SCHEMAS[role])
 
 
-def merge_extract_customers(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_customers(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Upsert delivered customers into shopper by customer_id; returns the merged table."""
-    return _merge_one(spark, source, "customers", out)
+    return _merge_one(spark, source, "customers", database)
 
 
-def merge_extract_products(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_products(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Upsert delivered products into product_catalog by product_id."""
-    return _merge_one(spark, source, "products", out)
+    return _merge_one(spark, source, "products", database)
 
 
-def merge_extract_locations(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_locations(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Upsert delivered places into postal_area by postal_code."""
-    return _merge_one(spark, source, "locations", out)
+    return _merge_one(spark, source, "locations", database)
 
 
-def merge_extract_orders(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_orders(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Upsert delivered order headers into order_header by order_id."""
-    return _merge_one(spark, source, "orders", out)
+    return _merge_one(spark, source, "orders", database)
 
 
-def merge_extract_lines(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_lines(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Upsert delivered lines into order_line by row_id (re-sent and late lines replace)."""
-    return _merge_one(spark, source, "lines", out)
+    return _merge_one(spark, source, "lines", database)
 
 
-def merge_into_store(spark: SparkSession, extract: DataFrame, store: TableStore) -> DataFrame:
-    """Merge ``extract`` into all five tables of ``store``, parents first and lines last.
+def merge_into_model(spark: SparkSession, extract: DataFrame, database: str) -> DataFrame:
+    """Merge ``extract`` into all five model tables of ``database``, parents first and lines last.
 
     Returns (table_name, keys_updated, keys_inserted, rows_after).
     """
     reports = []
     for role in schemas.ROLES:
         name, key = schemas.STORED_NAMES[role], schemas.KEYS[role]
-        target = store.read(name, schemas.SCHEMAS[role])
+        target = spark.table(f"{database}.{name}")
         source_keys = extract.where(F.col(key).isNotNull()).select(key)
         overlap = key_overlap(source_keys, target, key).first()
-        merged = store.write(name, merge_table(extract, target, role), schemas.SCHEMAS[role])
+        merged = replace_table(spark, database, name, merge_table(extract, target, role), schemas.SCHEMAS[role])
         reports.append((name, overlap["keys_updated"], overlap["keys_inserted"], merged.count()))
     return spark.createDataFrame(
         reports, "table_name string, keys_updated bigint, keys_inserted bigint, rows_after bigint"
     )
 
 
-def merge_extract_into_model(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def merge_extract_into_model(spark: SparkSession, source, database: str | None = None) -> DataFrame:
     """Run the five upserts of the extract into the stored model and report per table."""
-    store = model_store(spark, source, out, "merge")
-    return merge_into_store(spark, read_extract(spark, source), store)
+    return merge_into_model(spark, read_extract(spark, source), open_model(spark, source, database))
 
 
 def _merge_sql(role: str, target: str) -> str:

@@ -4,7 +4,7 @@ Each row_id counts once however often it is delivered (its copies are alike,
 so any copy will do): Structured Streaming's deduplication keeps the seen
 row_ids in its state store, and the aggregation keeps exact decimal running
 sums per (order_date, region). After every micro-batch the complete result
-replaces the result table in one commit, so readers always see the figures
+replaces the result table in one catalog update, so readers always see the figures
 as of a whole micro-batch. Nothing is dropped by age (no watermark).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.measures import as_double, money_sum
-from shopframe.sources.store import TableStore
+from shopframe.sources.tables import open_database, replace_table, table_folder
 from shopframe.streaming.deliveries import delivery_stream, run_until_caught_up
 
 RESULT_TABLE = "daily_sales_by_region"
@@ -34,13 +34,13 @@ def daily_region_totals(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_sales(spark: SparkSession, landing: str, out: str,
+def stream_daily_sales(spark: SparkSession, landing: str, database: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Run the running totals over everything landed so far; return the result table."""
-    store = TableStore(spark, out)
+    database = open_database(spark, database)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(RESULT_TABLE, batch.select(
+        replace_table(batch.sparkSession, database, RESULT_TABLE, batch.select(
             "order_date", "region", "lines",
             as_double("total_sales").alias("total_sales"),
             as_double("total_profit").alias("total_profit"),
@@ -48,8 +48,8 @@ def stream_daily_sales(spark: SparkSession, landing: str, out: str,
 
     totals = daily_region_totals(delivery_stream(spark, landing, files_per_trigger or 16))
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    run_until_caught_up(writer, f"{out}/_checkpoint")
-    if not store.has(RESULT_TABLE):  # nothing has landed yet
+    run_until_caught_up(writer, table_folder(spark, database, "_checkpoint"))
+    if not spark.catalog.tableExists(f"{database}.{RESULT_TABLE}"):  # nothing has landed yet
         return spark.createDataFrame(
             [], "order_date date, region string, lines bigint, total_sales double, total_profit double")
-    return store.read(RESULT_TABLE)
+    return spark.table(f"{database}.{RESULT_TABLE}")

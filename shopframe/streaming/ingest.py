@@ -1,20 +1,14 @@
 """Incremental ingest of delivered lines, once per row_id.
 
-Two native stateful steps, both kept by Structured Streaming in its
-checkpointed state store and keyed by row_id:
-
-1. a running ``min_by`` per row_id picks the copy with the earliest
-   received_at (then smallest batch_no) among all copies seen so far, however
-   the copies were split into micro-batches; in update mode it re-emits the
-   current winner of every row_id touched by a micro-batch;
-2. ``dropDuplicates(row_id)`` over those emissions lets only the first
-   emission of each row_id through, so a re-delivered line writes nothing.
-
-Each micro-batch's new lines are appended to the lines table in one commit
-tagged with the micro-batch id, so a micro-batch replayed after a restart is
-never written twice. No watermark is set: old orders and late rows are
-ingested like any other, and the state keeps every row_id (a RocksDB state
-store keeps that on disk).
+Each micro-batch keeps the copy of every row_id that was received first (then
+the one of the smallest batch_no), leaves out the row_ids that earlier
+micro-batches wrote, and writes the rest as its own partition of the lines
+table. A micro-batch replayed after a stop overwrites its partition, so nothing
+is lost or written twice, and no line is held in streaming state.
+
+Deliveries are read in the order in which they landed. Of copies in different
+micro-batches the first one written stays, also if a copy with an earlier
+received_at lands later. No watermark drops old orders or late rows.
 """
 
 from __future__ import annotations
@@ -22,44 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.sources.store import TableStore
-from shopframe.streaming.deliveries import delivery_stream, run_until_caught_up
+from shopframe.sources import schemas
+from shopframe.streaming.deliveries import begin_table, delivery_stream, run_until_caught_up, write_micro_batch
 
 INGESTED_COLUMNS = ["row_id", "order_id", "product_id", "postal_code", "sales", "quantity",
                     "discount", "profit", "batch_no"]
-LINES_TABLE = "lines"
 
 
-def ingested_lines(deliveries: DataFrame) -> DataFrame:
-    """Streaming new lines (update mode): the earliest copy of each row_id, emitted once."""
+def first_copies(deliveries: DataFrame) -> DataFrame:
+    """The copy of each row_id received first."""
     values = [c for c in INGESTED_COLUMNS if c != "row_id"]
-    earliest = F.min_by(F.struct(*values), F.struct("received_at", "batch_no"))
-    return (
-        deliveries.groupBy("row_id").agg(earliest.alias("_copy"))
-        .select("row_id", *[f"_copy.{c}" for c in values])
-        .dropDuplicates(["row_id"])
-    )
+    first = F.min_by(F.struct(*values), F.struct("received_at", "batch_no"))
+    return deliveries.groupBy("row_id").agg(first.alias("_copy")).select("row_id", *[f"_copy.{c}" for c in values])
 
 
 def ingest_deliveries(spark: SparkSession, landing: str, out: str,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest everything landed so far into the ``lines`` table under ``out``.
+    """Ingest everything landed so far into the lines table ``out/lines``; return the table.
 
     Progress lives in ``out/_checkpoint``; call again after new deliveries
     land (or after a stop) and only the new rows are processed.
     """
-    store = TableStore(spark, out)
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        store.append(LINES_TABLE, batch, tag=str(batch_id))
-
-    stream = delivery_stream(spark, landing, files_per_trigger or 16)
-    writer = ingested_lines(stream).writeStream.outputMode("update").foreachBatch(append_new)
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        written = batch.sparkSession.read.parquet(lines).where(F.col("micro_batch") < batch_id)
+        new = first_copies(batch).join(written.select("row_id"), "row_id", "left_anti")
+        write_micro_batch(new, lines, batch_id)
+
+    lines = f"{out}/lines"
+    begin_table(first_copies(spark.createDataFrame([], schemas.EXTRACT)), lines)
+    writer = delivery_stream(spark, landing, files_per_trigger or 16).writeStream.foreachBatch(write_new)
     run_until_caught_up(writer, f"{out}/_checkpoint")
-    if not store.has(LINES_TABLE):
-        return spark.createDataFrame([], ingested_schema(stream))
-    return store.read(LINES_TABLE)
-
-
-def ingested_schema(deliveries: DataFrame):
-    return deliveries.select(*INGESTED_COLUMNS).schema
+    return spark.read.parquet(lines).select(*INGESTED_COLUMNS)

@@ -1,17 +1,12 @@
 """Applying the five model upserts batch by batch as deliveries stream in.
 
 Each micro-batch is reduced to the latest delivered version of every key it
-touches -- with the version (received_at, batch_no, row_id) kept beside the
-values -- and appended to one change log per model table, customers first
-and lines last. Appends are tagged with the micro-batch id, so a micro-batch
-replayed after a restart is never counted twice. Because the winner of a key
-is the greatest version over all its changes, the result does not depend on
-how the stream was split into micro-batches or how often it was restarted.
-
-``compact_changes`` folds the logs into the model tables with the same
-upsert as the batch merge, so the final tables equal a batch merge of the
-whole extract. Per micro-batch the work is proportional to the batch, not to
-the model.
+touches and written as its own partition of one change table per model table,
+customers first and lines last; a replayed micro-batch overwrites its
+partition. The model tables are views: the stored rows whose key has no change,
+plus the latest version of each changed key. A micro-batch therefore shows in
+the tables as soon as its partition is written, at a cost that follows the
+batch, not the model, and the tables do not depend on how the stream was split.
 """
 
 from __future__ import annotations
@@ -19,28 +14,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators.upsert import DELIVERY_ORDER, apply_upsert, key_overlap, latest_per_key
+from shopframe.operators.keys import union_all
+from shopframe.operators.upsert import DELIVERY_ORDER, key_overlap, latest_per_key
 from shopframe.sources import schemas
-from shopframe.sources.store import TableStore
-from shopframe.streaming.deliveries import delivery_stream, run_until_caught_up
+from shopframe.sources.tables import files_query, model_files_query, open_database, point_table, table_folder
+from shopframe.streaming.deliveries import begin_table, delivery_stream, run_until_caught_up, write_micro_batch
 
 
-def change_log_name(role: str) -> str:
-    return f"changes_{schemas.STORED_NAMES[role]}"
+def changes_table(role: str) -> str:
+    return f"{schemas.STORED_NAMES[role]}_changes"
 
 
 def versioned_winners(rows: DataFrame, role: str) -> DataFrame:
-    """Latest version of each key in ``rows``, with its version columns."""
-    schema = schemas.SCHEMAS[role]
+    """Latest version of each key in ``rows``, with what orders it among other versions."""
     key = schemas.KEYS[role]
-    values = [c for c in schema.fieldNames() if c != key]
-    version_cols = [f"_v_{c}" for c in DELIVERY_ORDER]
-    prepared = rows.select(*schema.fieldNames(), *[F.col(c).alias(f"_v_{c}") for c in DELIVERY_ORDER])
-    return latest_per_key(prepared, key, values + version_cols, tuple(version_cols))
+    values = [c for c in schemas.SCHEMAS[role].fieldNames() if c != key]
+    versioned = rows.select(*schemas.SCHEMAS[role].fieldNames(),
+                            F.struct(*DELIVERY_ORDER).alias("version"))
+    return latest_per_key(versioned, key, [*values, "version"], ("version",))
+
+
+def merged_query(source: str, role: str, database: str) -> str:
+    """SQL of a model table: stored rows without a change, and each changed key's latest version."""
+    key, columns = schemas.KEYS[role], schemas.SCHEMAS[role].fieldNames()
+    changes = f"{database}.{changes_table(role)}"
+    return f"""
+SELECT * FROM ({model_files_query(source, role)}) s LEFT ANTI JOIN {changes} c ON s.{key} = c.{key}
+UNION ALL
+SELECT {', '.join(f"latest.{c}" for c in columns)}
+FROM (SELECT max_by(struct({', '.join(columns)}), version) AS latest FROM {changes} GROUP BY {key})"""
+
+
+def begin_changes(spark: SparkSession, source: str, database: str) -> None:
+    """Let the five model tables read the files of ``source`` together with their changes."""
+    nothing = spark.createDataFrame([], schemas.EXTRACT)
+    for role in schemas.ROLES:
+        folder = table_folder(spark, database, changes_table(role))
+        begin_table(versioned_winners(nothing, role), folder)
+        point_table(spark, database, changes_table(role), files_query(folder))
+        point_table(spark, database, schemas.STORED_NAMES[role], merged_query(source, role, database))
 
 
-def record_changes(batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    """Append one micro-batch's winners to the five change logs, lines last.
+def record_changes(batch: DataFrame, batch_id: int, database: str) -> None:
+    """Write one micro-batch's winners to the five change tables, lines last.
 
     The micro-batch feeds five writes, so it is kept in memory for the call
     instead of being read from the landing files five times.
@@ -48,46 +64,29 @@ def record_changes(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     batch.persist()
     try:
         for role in schemas.ROLES:
-            store.append(change_log_name(role), versioned_winners(batch, role), tag=str(batch_id))
+            folder = table_folder(batch.sparkSession, database, changes_table(role))
+            write_micro_batch(versioned_winners(batch, role), folder, batch_id)
     finally:
         batch.unpersist()
 
 
-def compact_changes(spark: SparkSession, store: TableStore, base: TableStore) -> DataFrame:
-    """Fold the change logs into the model tables of ``store`` (seeded by ``base``).
-
-    Returns (table_name, keys_updated, keys_inserted, rows_after), keys counted
-    against the tables as they were before the first micro-batch.
-    """
-    reports = []
-    for role in schemas.ROLES:
-        name, key, schema = schemas.STORED_NAMES[role], schemas.KEYS[role], schemas.SCHEMAS[role]
-        target = base.read(name, schema)
-        if store.has(change_log_name(role)):
-            changes = store.read(change_log_name(role))
-            version_cols = tuple(f"_v_{c}" for c in DELIVERY_ORDER)
-            values = [c for c in schema.fieldNames() if c != key]
-            winners = latest_per_key(changes, key, values, version_cols).select(*schema.fieldNames())
-        else:
-            winners = spark.createDataFrame([], schema)
-        overlap = key_overlap(winners.select(key), target, key).first()
-        merged = store.write(name, apply_upsert(target, winners, key), schema)
-        reports.append((name, overlap["keys_updated"], overlap["keys_inserted"], merged.count()))
-    return spark.createDataFrame(
-        reports, "table_name string, keys_updated bigint, keys_inserted bigint, rows_after bigint"
-    )
-
-
-def stream_merge(spark: SparkSession, landing: str, model_root: str, out: str,
+def stream_merge(spark: SparkSession, landing: str, source: str, database: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream everything landed so far into the change logs, then compact into ``out``.
+    """Stream everything landed so far into the model tables of ``database``.
 
-    ``model_root`` holds the model tables as they were before the first batch.
+    The tables begin as the files of the folder ``source``. Returns (table_name,
+    keys_updated, keys_inserted, rows_after), keys counted against those files.
     """
-    store = TableStore(spark, out)
-    base = TableStore(spark, f"{out}/_base", seed=model_root)
+    database = open_database(spark, database)
+    begin_changes(spark, source, database)
     writer = delivery_stream(spark, landing, files_per_trigger or 16).writeStream.foreachBatch(
-        lambda batch, batch_id: record_changes(batch, batch_id, store)
-    )
-    run_until_caught_up(writer, f"{out}/_checkpoint")
-    return compact_changes(spark, store, base)
+        lambda batch, batch_id: record_changes(batch, batch_id, database))
+    run_until_caught_up(writer, table_folder(spark, database, "_checkpoint"))
+    reports = []
+    for role in schemas.ROLES:
+        name, key = schemas.STORED_NAMES[role], schemas.KEYS[role]
+        stored = spark.sql(model_files_query(source, role))
+        keys = key_overlap(spark.table(f"{database}.{changes_table(role)}").select(key), stored, key)
+        rows_after = spark.table(f"{database}.{name}").select(F.count(F.lit(1))).scalar()
+        reports.append(keys.select(F.lit(name).alias("table_name"), "*", rows_after.alias("rows_after")))
+    return union_all(reports)

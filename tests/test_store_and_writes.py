@@ -1,142 +1,189 @@
-"""Writes: atomic table versions, refused appends, idempotent merges, the whole job."""
+"""Writes: tables replaced whole, refused appends, idempotent merges, stored views, the whole jobs."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopframe.plans import dashboard, deliveries, jobs, loads, merge, quality, storage, views
 from shopframe.sources import schemas
 from shopframe.sources.model import read_extract, read_model
-from shopframe.sources.store import TableStore
+from shopframe.sources.tables import open_model, replace_table, stored_model, table_folder
 from tests.compare import rows_match, spark_rows
+from tests.edge_model import flat_extract
 
 
-def test_write_replaces_and_append_adds_once_per_tag(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.write("t", spark.range(3))
-    assert store.read("t").count() == 3
-    store.write("t", spark.range(5))
-    assert store.read("t").count() == 5
-    store.append("t", spark.range(2), tag="batch-1")
-    store.append("t", spark.range(2), tag="batch-1")   # a replay of the same append
-    assert store.read("t").count() == 7
-    assert store.version("t") == 3
-
-
-def test_uncommitted_segment_is_invisible(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.write("t", spark.range(3))
-    # A writer that died after writing its files but before committing.
-    spark.range(100).write.parquet(os.path.join(scratch, "t", "seg-unfinished"))
-    assert store.read("t").count() == 3
+def write_model(spark, folder, frames=None):
+    """Write model tables as files of ``folder``; those not given are empty."""
+    for role in schemas.ROLES:
+        rows = (frames or {}).get(role, spark.createDataFrame([], schemas.SCHEMAS[role]))
+        rows.write.parquet(os.path.join(folder, f"{schemas.STORED_NAMES[role]}.parquet"))
+    return folder
 
 
-def test_seeded_table_reads_the_seed_until_written(spark, data_dir, scratch):
-    seed = os.path.join(data_dir, "sf0.001")
-    store = TableStore(spark, scratch, seed=seed)
-    given = spark.read.parquet(os.path.join(seed, "postal_area.parquet"))
-    assert store.read("postal_area").count() == given.count()
-    store.append("postal_area", given.limit(0), schemas.LOCATIONS)
-    assert store.read("postal_area", schemas.LOCATIONS).count() == given.count()
+def test_a_replaced_table_changes_at_once_for_every_session(spark, database):
+    other = spark.newSession()
+    replace_table(spark, database, "t", spark.range(3))
+    assert other.table(f"{database}.t").count() == 3
+    # A writer that died after writing its files but before pointing the table at them.
+    spark.range(100).write.parquet(f"{table_folder(spark, database, 't')}/unfinished")
+    assert other.table(f"{database}.t").count() == 3
+    grown = spark.table(f"{database}.t").union(spark.range(2))   # reads the table it replaces
+    replace_table(spark, database, "t", grown)
+    assert other.table(f"{database}.t").count() == 5
 
 
-def test_store_tables_round_trip(spark, data_dir, scratch):
+def test_store_tables_round_trip(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     model = read_model(spark, root)
     for role, job in [("customers", storage.store_customer_table), ("lines", storage.store_sales_table)]:
-        back = job(spark, root, out=os.path.join(scratch, role))
+        back = job(spark, root)
         assert back.schema == schemas.SCHEMAS[role]
         ok, why = rows_match(spark_rows(back), spark_rows(model.table(role)))
         assert ok, why
 
 
-def test_checked_append_refuses_whole_batches(spark, data_dir, scratch):
+def test_checked_append_refuses_whole_batches(spark, data_dir, database):
     root = os.path.join(data_dir, "odd")
-    out = os.path.join(scratch, "append")
-    report = {r.table_name: r for r in storage.checked_model_append(spark, root, out).collect()}
-    store = TableStore(spark, out, seed=root)
-    batches = loads.model_from_extract(read_extract(spark, root))
+    report = {r.table_name: r for r in storage.checked_model_append(spark, root, database).collect()}
     for role in schemas.ROLES:
         name = schemas.STORED_NAMES[role]
-        r = report[name]
-        after = store.read(name, schemas.SCHEMAS[role])
-        assert after.count() == r.rows_after
-        if not r.accepted:
-            # refused: nothing was committed, the seed is still the table
-            assert store.version(name) == 0
-        else:
-            key = schemas.KEYS[role]
-            assert batches.table(role).where(F.col(key).isNull()).count() == 0
+        after = spark.table(f"{database}.{name}")
+        assert after.count() == report[name].rows_after
+        if not report[name].accepted:
+            ok, why = rows_match(spark_rows(after), spark_rows(read_model(spark, root).table(role)))
+            assert ok, why
     # the extract repeats keys of the stored model, so the customer batch must be refused
     assert report["shopper"].accepted is False
 
 
-def test_checked_append_accepts_a_clean_batch(spark, scratch):
-    from tests.edge_model import flat_extract
-
-    root = os.path.join(scratch, "empty-model")
-    for role in schemas.ROLES:
-        spark.createDataFrame([], schemas.SCHEMAS[role]).write.parquet(
-            os.path.join(root, f"{schemas.STORED_NAMES[role]}.parquet"))
+def test_checked_append_accepts_clean_batches_once(spark, scratch, database):
+    root = write_model(spark, scratch)
     extract = flat_extract(spark).where(F.col("postal_code").isNotNull())
-    store = TableStore(spark, os.path.join(scratch, "out"), seed=root)
-    report = {r.table_name: r for r in storage.append_checked(spark, extract, store).collect()}
+    open_model(spark, root, database)
+    report = {r.table_name: r for r in storage.append_checked(spark, extract, root, database).collect()}
     # every key is new and every reference resolves once the parents are appended
-    assert report["product_catalog"].accepted is True
-    assert report["postal_area"].accepted is True
-    assert report["shopper"].accepted is True
-    assert report["order_line"].accepted is True
-    assert store.read("order_line", schemas.LINES).count() == 6
-
-
-def test_merge_twice_changes_nothing(spark, data_dir, scratch):
+    assert all(r.accepted for r in report.values())
+    assert spark.table(f"{database}.order_line").count() == 6
+    # the same keys again are refused, other keys are added to the rows appended before
+    again = {r.table_name: r for r in storage.append_checked(spark, extract, root, database).collect()}
+    assert not any(r.accepted for r in again.values())
+    more = extract.where("row_id = 6").withColumn("row_id", F.lit(60).cast("long"))
+    for column in ("customer_id", "product_id", "order_id"):
+        more = more.withColumn(column, F.concat(column, F.lit("-new")))
+    more = more.withColumn("postal_code", F.lit(10001))
+    storage.append_checked(spark, more, root, database)
+    assert sorted(r.row_id for r in spark.table(f"{database}.order_line").collect()) == [1, 2, 3, 4, 5, 6, 60]
+
+
+def test_merge_twice_changes_nothing(spark, data_dir, database):
     root = os.path.join(data_dir, "sf0.001")
-    out = os.path.join(scratch, "merge")
-    first = {r.table_name: r for r in merge.merge_extract_into_model(spark, root, out).collect()}
-    store = TableStore(spark, out, seed=root)
-    tables = {n: spark_rows(store.read(n)) for n in first}
-    again = {r.table_name: r for r in merge.merge_extract_into_model(spark, root, out).collect()}
+    first = {r.table_name: r for r in merge.merge_extract_into_model(spark, root, database).collect()}
+    tables = {n: spark_rows(spark.table(f"{database}.{n}")) for n in first}
+    again = {r.table_name: r for r in merge.merge_extract_into_model(spark, root, database).collect()}
     for name, r in again.items():
         assert r.keys_inserted == 0
         assert r.rows_after == first[name].rows_after
-        ok, why = rows_match(spark_rows(store.read(name)), tables[name])
+        ok, why = rows_match(spark_rows(spark.table(f"{database}.{name}")), tables[name])
         assert ok, f"{name}: {why}"
 
 
-def test_whole_job_artifacts_hold_their_queries_rows(spark, data_dir, scratch):
+def test_whole_job_artifacts_hold_their_queries_rows(spark, data_dir, database):
     root = os.path.join(data_dir, "sf0.001")
-    out = os.path.join(scratch, "job")
-    counts = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, out).collect()}
+    counts = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, database).collect()}
     assert {k for k, (kind, _) in counts.items() if kind == "view"} == set(views.VIEW_SQL)
     assert set(dashboard.DASHBOARD_TABLES) <= set(counts)
-    built = {r.table_name: r.row_count for r in loads.build_model_from_extract(
-        spark, root, os.path.join(scratch, "build")).collect()}
+    built = {r.table_name: r.row_count for r in loads.build_model_from_extract(spark, root).collect()}
     for name, n in built.items():
         assert counts[name] == ("table", n)
-    store = TableStore(spark, out)
     built_model = loads.model_from_extract(read_extract(spark, root))
     assert counts["quality_report"][1] == quality.model_quality_report(spark, built_model).count()
-    assert store.read("quality_report").count() == counts["quality_report"][1]
+    assert spark.table(f"{database}.quality_report").count() == counts["quality_report"][1]
+    # the session's views follow the stored tables
+    replace_table(spark, database, "lines", built_model.lines.limit(7), schemas.LINES)
+    assert spark.sql("SELECT total_orders FROM vw_overall_kpi_summary").first()[0] == 7
     # rerun replaces every artifact with the same rows
-    again = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, out).collect()}
+    again = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, database).collect()}
     assert again == counts
 
 
-def test_dashboard_tables_hold_the_rows_of_their_reports(spark, data_dir, scratch):
+def test_dashboard_tables_hold_the_rows_of_their_reports(spark, data_dir, database):
     folder = os.path.join(data_dir, "sf0.001")
-    dashboard.refresh_dashboard_tables(spark, folder, scratch)
-    store = TableStore(spark, scratch)
+    dashboard.refresh_dashboard_tables(spark, folder, database)
     for name, report in dashboard.dashboard_frames(spark, folder).items():
-        assert sorted(map(repr, store.read(name).collect())) == sorted(map(repr, report.collect())), name
+        assert sorted(map(repr, spark.table(f"{database}.{name}").collect())) == sorted(map(repr, report.collect())), name
 
 
-def test_clean_and_quarantined_rows_make_up_the_extract(spark, data_dir, scratch):
+def test_clean_and_quarantined_rows_make_up_the_extract(spark, data_dir, database):
     folder = os.path.join(data_dir, "sf0.001")
-    failing = deliveries.quarantine_extract_rows(spark, folder, scratch)
-    clean = TableStore(spark, scratch).read("extract_clean")
+    failing = deliveries.quarantine_extract_rows(spark, folder, database)
+    clean = spark.table(f"{database}.extract_clean")
     extract = read_extract(spark, folder)
     together = clean.unionByName(failing.drop("reasons"))
     assert failing.count() > 0
     assert together.exceptAll(extract).isEmpty() and extract.exceptAll(together).isEmpty()
+
+
+def test_stored_views_answer_other_sessions_and_follow_the_tables(spark, data_dir, database):
+    root = os.path.join(data_dir, "odd")
+    begun_before = spark.newSession()
+    # A temporary view of the caller must not end up in the stored views.
+    spark.range(1).createOrReplaceTempView("order_line")
+    counts = {r.view_name: r.row_count for r in views.publish_stored_views(spark, root, database).collect()}
+    spark.catalog.dropTempView("order_line")
+    for name, report in views.VIEW_JOBS.items():
+        for session in (begun_before, spark.newSession()):
+            ok, why = rows_match(spark_rows(session.table(f"{database}.{name}")), spark_rows(report(spark, root)))
+            assert ok, f"{name}: {why}"
+        assert counts[name] == report(spark, root).count()
+    lines = spark.table(f"{database}.order_line")
+    replace_table(spark, database, "order_line", lines.limit(7), schemas.LINES)
+    assert begun_before.table(f"{database}.vw_overall_kpi_summary").first().total_orders == 7
+    again = {r.view_name: r.row_count for r in views.publish_stored_views(spark, root, database).collect()}
+    assert again["vw_overall_kpi_summary"] == 1 and sorted(again) == sorted(counts)
+
+
+@pytest.fixture
+def night(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    clean, failing = deliveries.quarantine(read_extract(spark, root))
+    return root, clean, failing
+
+
+def nightly_tables(spark, database):
+    names = ["quarantine", "quality_report", *schemas.STORED_NAMES.values(), *dashboard.DASHBOARD_TABLES]
+    return {n: sorted(map(repr, spark.table(f"{database}.{n}").collect())) for n in names}
+
+
+def test_nightly_refresh_merges_only_clean_rows(spark, night, database):
+    root, clean, failing = night
+    result = {r.name: (r.kind, r.row_count) for r in jobs.nightly_model_refresh(spark, root, database).collect()}
+    assert len(result) == 23
+    assert result["quarantine"] == ("table", failing.count())
+    stored = read_model(spark, root)
+    for role in schemas.ROLES:
+        want = merge.merge_table(clean, stored.table(role), role)
+        ok, why = rows_match(spark_rows(spark.table(f"{database}.{schemas.STORED_NAMES[role]}")), spark_rows(want))
+        assert ok, f"{role}: {why}"
+    for name, report in views.VIEW_JOBS.items():
+        want = report(spark, stored_model(spark, database))
+        assert result[name] == ("view", want.count())
+        ok, why = rows_match(spark_rows(spark.table(name)), spark_rows(want))
+        assert ok, f"{name}: {why}"
+
+
+@pytest.mark.parametrize("step", ["merge_into_model", "model_quality_report", "publish_views", "write_dashboard"])
+def test_nightly_refresh_finishes_after_a_stop(spark, night, database, monkeypatch, step):
+    root, *_ = night
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.nightly_model_refresh(spark, root, database)
+    jobs.nightly_model_refresh(spark, root, database).collect()
+    after_stop = nightly_tables(spark, database)
+    jobs.nightly_model_refresh(spark, root, database).collect()
+    assert nightly_tables(spark, database) == after_stop
