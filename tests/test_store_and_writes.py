@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopframe.plans import dashboard, deliveries, jobs, loads, merge, quality, storage, views
 from shopframe.sources import schemas
 from shopframe.sources.model import read_extract, read_model
-from shopframe.sources.tables import open_model, replace_table, stored_model, table_folder
+from shopframe.sources.tables import open_database, open_model, replace_table, stored_model, table_folder
 from tests.compare import rows_match, spark_rows
 from tests.edge_model import flat_extract
 
@@ -174,16 +174,17 @@ def test_nightly_refresh_merges_only_clean_rows(spark, night, database):
         assert ok, f"{name}: {why}"
 
 
-@pytest.mark.parametrize("step", ["merge_into_model", "model_quality_report", "publish_views", "write_dashboard"])
-def test_nightly_refresh_finishes_after_a_stop(spark, night, database, monkeypatch, step):
+def test_nightly_refresh_finishes_after_stops(spark, night, database, monkeypatch):
     root, *_ = night
+    jobs.nightly_model_refresh(spark, root, database).collect()
+    undisturbed = nightly_tables(spark, database)
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
-    with monkeypatch.context() as patch:
-        patch.setattr(jobs, step, stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            jobs.nightly_model_refresh(spark, root, database)
-    jobs.nightly_model_refresh(spark, root, database).collect()
-    after_stop = nightly_tables(spark, database)
-    jobs.nightly_model_refresh(spark, root, database).collect()
-    assert nightly_tables(spark, database) == after_stop
+    stopped = open_database(spark)
+    for step in ("merge_table", "model_quality_report", "publish_views", "write_dashboard"):
+        with monkeypatch.context() as patch:
+            patch.setattr(merge if step == "merge_table" else jobs, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                jobs.nightly_model_refresh(spark, root, stopped)
+    jobs.nightly_model_refresh(spark, root, stopped).collect()
+    assert nightly_tables(spark, stopped) == undisturbed
