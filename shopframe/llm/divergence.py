@@ -24,7 +24,7 @@ from shopframe.llm.graph import saved
 UNIT = 1_000_000_000     # probabilities are in billionths
 LEAST_DOCUMENTS = 3      # a language keeps terms that occur in so many of its documents
 TERM_RANKS = 200
-BLOCK = 4096             # terms whose counts travel together
+BLOCK = 1 << 15          # term ids whose counts travel together
 HELD = 1_000_000         # distinct terms a task counts before it hands them on
 TERM = re.compile(rb"[a-z\x80-\xff]+")  # in UTF-8: letters, and all characters beyond ASCII
 
@@ -104,20 +104,23 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     ``term`` the 200 terms whose share in the source exceeds that in the
     language most. Equal values rank by item. An empty table gives an empty result.
     """
-    counts = saved(term_counts(docs).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = saved(counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                 .where(F.col("docs") >= LEAST_DOCUMENTS).select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("id")))
-    # Ids count up within each part of the saved table, so a stretch of them makes a block.
-    kept = kept.withColumn("block", F.floor(F.col("id") / BLOCK))
-    used = saved(counts.join(kept, ["lang", "term"]).select("lang", "source", "block", "id", "term", "n", "lang_n"))
-    langs = kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
+    # All counts of a term meet in one task, so nothing is dealt out again until its id is known.
+    counts = (term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term")
+              .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).withColumn("row", F.monotonically_increasing_id()))
+    same_term = Window.partitionBy("lang", "term")
+    counts = saved(counts.select("lang", "source", "term", "n", "row", F.sum("docs").over(same_term).alias("docs"),
+                                 F.sum("n").over(same_term).alias("lang_n"), F.min("row").over(same_term).alias("id"))
+                   .where(F.col("term").isNull() | (F.col("docs") >= LEAST_DOCUMENTS)).drop("docs"))
+    used = counts.where("term is not null").withColumn("block", F.floor(F.col("id") / BLOCK))
+    terms = F.count_if(F.col("id") == F.col("row"))  # one row of each term gave it its id
+    blocks = saved(used.groupBy("lang", "block").agg(terms.alias("size"), F.sum("n").alias("n")))
+    langs = blocks.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.sum("size").alias("terms"))
     groups = saved(counts.where("term is null").select("lang", "source")
                    .join(used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
                    .join(langs, "lang", "left").na.fill(0))
 
     arrays = used.groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("counts"))
-    blocks = kept.groupBy("lang", "block").agg(F.count("*").alias("size"))
-    sparse = saved(groups.join(blocks, "lang").join(arrays, ["lang", "source", "block"], "left")
+    sparse = saved(groups.join(blocks.drop("n"), "lang").join(arrays, ["lang", "source", "block"], "left")
                    .select("lang", "block", "size", "terms", "source", "total", "counts"))
     other = sparse.select("lang", "block", *(F.col(c).alias(f"other_{c}") for c in ("source", "total", "counts")))
 
