@@ -26,6 +26,7 @@ from shopframe.llm.shingles import row_slices
 CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 400_000
+SIGNS = ".,!$&%*#|;:?"
 SALTS = 64  # pieces of one length are numbered in so many parts
 
 
@@ -50,21 +51,27 @@ class WordIds(dict):
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        parts = {}  # a word of plain letters may end in other signs, which are words of their own
-        for word in new:
-            stem = word.rstrip(".,!$&%*#|;:?")
-            parts[word] = (stem.lower(), word[len(stem):]) if stem.isalpha() and stem.lower().isalpha() and "\u03a3" not in stem else (word,)
-        fresh = {x for both in parts.values() for x in both} - self.keys()
+        stems, words, joined, rests = [], [], [], []  # no tuples, which Python would keep checking for cycles
+        for word in new:  # a word of plain letters may end in other signs, which are words of their own
+            stem = word.rstrip(SIGNS)
+            small = stem.lower()
+            if not stem.isalpha() or not (stem.isascii() or small.isalpha() and "\u03a3" not in stem):
+                stem = small = word
+            if word is not small:
+                words.append(word)
+                joined.append(small)
+                rests.append(word[len(stem):])
+            stems.append(small)
+        fresh = {*stems, *rests} - self.keys()
         letters = [x for x in fresh if x.isalpha()]
         groups = [letters[s:s + 100] for s in range(0, len(letters), 100)]
         for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
-            ends, data = 4 * (np.flatnonzero(self.last[ids]) + 1), ids.tobytes()
+            ends, data = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist(), ids.tobytes()
             if len(ends) == len(group):
-                self.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
+                self.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
         others = [x for x in fresh if x not in self]
         self.update(zip(others, (ids.tobytes() for ids in self._ids(others))))
-        for word, both in parts.items():
-            self[word] = b"".join(map(self.__getitem__, both))
+        self.update(zip(words, [self[a] + self[b] for a, b in zip(joined, rests)]))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
