@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopframe.operators.components import smallest_reachable
-from shopframe.plans import assortment, forecast, identities, mart, restatements
+from shopframe.plans import assortment, forecast, history, identities, mart, restatements
 from shopframe.sources import schemas
 from shopframe.sources.model import RetailModel, as_model
 from tests.compare import duck_rows, rows_match, spark_rows
@@ -22,6 +22,7 @@ REPORTS = [
     (assortment.best_products_per_state, assortment.BEST_PRODUCTS_PER_STATE_SQL),
     (forecast.forecast_category_sales, forecast.FORECAST_CATEGORY_SALES_SQL),
     (mart.build_sales_mart, mart.BUILD_SALES_MART_SQL),
+    (history.product_category_history, history.PRODUCT_CATEGORY_HISTORY_SQL),
     (restatements.closed_month_restatements, restatements.CLOSED_MONTH_RESTATEMENTS_SQL),
 ]
 
@@ -122,6 +123,18 @@ def test_restatement_of_a_replaced_line(spark):
     assert (2030, 1) not in rows and len(rows) == 6
 
 
+def test_a_class_may_return_and_days_do_not_hide_changes(spark):
+    catalog = spark.createDataFrame([("P", "n", "B", "b"), ("P", "m", "A", None), ("Q", None, None, "x"), ("R", None, "A", "a")], schemas.PRODUCTS)
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour)
+    rows = [("P", "A", "b", 1, at(1, 1)), ("P", "C", "c", 1, at(1, 2)), ("P", "C", "c", 2, at(2, 1)), ("P", "A", "b", 2, at(2, 3)),
+            ("P", None, "z", 3, at(3, 1)), ("P", "Z", "z", 1, at(4, 1)), ("P", "D", "d", 2, at(4, 1)), ("Q", None, "x", 1, at(1, 1))]
+    extract = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)],
+                                    "product_id string, category string, sub_category string, batch_no int, received_at timestamp, row_id long")
+    assert sorted(spark_rows(history.category_versions(catalog, extract))) == [
+        ("P", 1, "A", "b", None, at(1, 2)), ("P", 2, "C", "c", at(1, 2), at(2, 3)), ("P", 3, "A", "b", at(2, 3), at(4, 1)),
+        ("P", 4, "D", "d", at(4, 1), None), ("R", 1, "A", "a", None, None)]
+
+
 def grouped(pairs):
     """Smallest reachable node of each node, by plain union-find."""
     root = {}
