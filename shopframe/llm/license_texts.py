@@ -21,8 +21,35 @@ disclaimer in the documentation and/or other materials provided with the distrib
 _BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 
+# Name, version and date of the GNU licences.
+_GNU = {
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+}
+
+
+def _gnu_texts(license: str) -> list[str]:
+    """The notice, title and statements that place a work under a GNU licence."""
+    name, version, date = _GNU[license]
+    return [
+        f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""",
+        f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+version {version} as published by the Free Software Foundation.""",
+        f"GNU {name} Version {version}, {date}",
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Licensed under the GNU {name} v{version}.",
+        f"SPDX-License-Identifier: {license}-only",
+        f"SPDX-License-Identifier: {license}-or-later",
+    ]
+
+
 LICENSE_TEXTS = {
-    "MIT": [_MIT_GRANT, "Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
+    "MIT": [_MIT_GRANT, "Released under the MIT License.", "Licensed under the MIT License."],
     "BSD-2-Clause": [_BSD_CONDITIONS],
     "BSD-3-Clause": [f"{_BSD_CONDITIONS}\n{_BSD_NAMES}"],
     "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -32,10 +59,9 @@ compliance with the License. You may obtain a copy of the License at http://www.
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.""",
-                   "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
-    "GPL-3.0": ["""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version.""", "This work is licensed under the GNU General Public License, version 3."],
+                   "Licensed under the Apache License, Version 2.0.",
+                   "Apache License Version 2.0, January 2004"],
+    **{license: _gnu_texts(license) for license in _GNU},
     "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -43,5 +69,13 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC0-1.0": ["""To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty."""],
+    "Unlicense": ["""This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""],
     "all-rights-reserved": ["All rights reserved."],
 }
+for _license, _texts in LICENSE_TEXTS.items():
+    if _license != "all-rights-reserved":
+        _texts.append(f"SPDX-License-Identifier: {_license}")

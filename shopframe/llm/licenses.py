@@ -10,13 +10,17 @@ One-line statements are too short for that: one changed word can touch every run
 of three. They are looked up by all pairs of words that hold a name, such as
 "the MIT", and count only with all their names, so that "Licensed under the BSD
 License." is not taken for another licence with one word changed.
+
+Some licences have nearly the same words, such as the GNU family. Their texts
+count only with the names and versions that tell them from each other.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +47,26 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
 
 
 def plain(word: str) -> str:
-    """A word in lower case, without the punctuation around it."""
-    return re.sub(r"^\W+|\W+$", "", word).lower()
+    """A word in lower case, without the punctuation around it; v3, 3.0 and 3 are one version."""
+    return re.sub(r"^\W+|\W+$|^\W*v(?=\d)|\.0\W*$", "", word.lower())
 
 
 def named(text: str) -> list[bool]:
-    """Which words of a statement are names: those after the first with a capital or a digit."""
-    return [i > 0 and bool(re.search(r"[A-Z0-9]", word)) for i, word in enumerate(text.split())]
+    """Which words of a text are names: those with a capital or a digit, the first only if all its letters are capitals."""
+    return [bool(re.search(r"[A-Z0-9]", word)) if i else word.isupper() for i, word in enumerate(text.split())]
+
+
+def telling(text: str, other: str) -> set[str]:
+    """Names, or pairs of them, that tell a text from one of another licence with nearly the same words.
+
+    There are none if ``other`` lacks more of the text's words than a match may.
+    """
+    own, theirs, names = [plain(x) for x in text.split()], [plain(x) for x in other.split()], named(text)
+    if sum((Counter(own) & Counter(theirs)).values()) < COVERAGE * len(own):
+        return set()
+    words = {word for word, name in zip(own, names) if name} - set(theirs)
+    # A text that only lacks a word of the other, such as "GNU General" beside "GNU Affero General", is told by its pair.
+    return words or {f"{a} {b}" for (a, b), both in zip(pairwise(own), pairwise(names)) if all(both)} - {f"{a} {b}" for a, b in pairwise(theirs)}
 
 
 def align(template: list[int], text: list[int], low: int, high: int) -> tuple[int, int, int]:
@@ -87,7 +104,8 @@ class Licenses:
         self.required, prints = [], {2: [], GRAM: []}
         for number, (text, a, b) in enumerate(zip(versions, bounds[:-1], bounds[1:])):
             names = named(text) if b - a <= STATEMENT else []
-            self.required.append({plain(word) for word, name in zip(text.split(), names) if name})
+            relatives = (telling(text, other) for name, other in zip(self.names, versions) if name != self.names[number])
+            self.required.append({plain(word) for word, name in zip(text.split(), names) if name}.union(*relatives))
             width = 2 if any(names) or b - a < GRAM else GRAM
             grams = runs(hashes[a:b], width)
             if any(names):
@@ -115,14 +133,15 @@ class Licenses:
 
     def _names_stand(self, number: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray,
                      a: int, b: int, missing: int, first: int, last: int) -> bool:
-        """Whether words ``a`` to ``b`` hold all names of a statement; its outer words may stand there with other punctuation."""
+        """Whether words ``a`` to ``b`` hold all names that a text needs; its outer words may stand there with other punctuation."""
         if not self.required[number]:
             return True
         text = self.texts[number]
         a = a if hashes[a] == text[0] else max(first, a - missing)
         b = b if hashes[b - 1] == text[-1] else min(last, b + missing)
         found = data[starts[a]:ends[b - 1]].tobytes().decode("utf-8", "replace")
-        return self.required[number] <= {plain(word) for word in found.split()}
+        found = f" {' '.join(map(plain, found.split()))} "
+        return all(f" {phrase} " in found for phrase in self.required[number])
 
     def _matches(self, hits: dict[int, list[tuple[int, int]]], data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                  hashes: np.ndarray, first: int, last: int) -> Iterator[tuple]:
@@ -159,7 +178,7 @@ class Licenses:
                 taken = []
                 for matched, coverage, a, b, name in sorted(
                         self._matches(found, data, starts, ends, hashes, int(bounds[row]), int(bounds[row + 1])),
-                        key=lambda x: (-x[0], -x[1], x[2:])):
+                        key=lambda x: (-x[0], -x[1], x[3] - x[2], x[2:])):
                     if all(b <= c or a >= d for c, d in taken):  # the text with most words wins a place
                         taken.append((a, b))
                         yield first_row + row, name, coverage, matched, *characters(data, offsets[row], starts[a], ends[b - 1])
@@ -171,8 +190,9 @@ def licensed_passages(docs: DataFrame, texts: dict[str, list[str]] = LICENSE_TEX
     ``docs`` has doc_id and text; other columns are ignored. ``texts`` has known
     texts for each licence, of two words or more. ``coverage`` is the share of
     the text's words that match, 0.75 at least; ``start`` and ``end`` count
-    characters. Where several texts fit, the one with most matching words is
-    reported. Null and empty texts hold none; repeated rows are reported each;
+    characters. Where several texts fit, the one with most matching words and
+    then fewest added ones is reported. A text whose licence cannot be told from
+    a related one, because its name or version is changed, is left out. Null and empty texts hold none; repeated rows are reported each;
     an empty table gives an empty result.
     """
     known = Licenses(texts)
