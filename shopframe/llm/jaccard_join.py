@@ -218,8 +218,9 @@ def exact_links(sets: DataFrame) -> DataFrame:
     """Exact links between the sets of each candidate group.
 
     ``sets`` has set_id (once each), root (its group), n (elements), copies
-    (documents with that set) and tokens, and is best saved. Sets that have too
-    much to themselves are left out first. Linked sets differ by a third
+    (documents with that set) and tokens. It is best dealt out by set_id and not
+    saved: then one shuffle of it serves both sides of the first join. Sets that
+    have too much to themselves are left out there. Linked sets differ by a third
     in size at most, so a group is cut into steps of that ratio, and sets meet
     only those of their own step and the next. Large steps are cut into blocks,
     and each task compares two. Returns a, b and links: for each set and task, a
@@ -273,7 +274,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
 
     near = saved(components(_candidates(docs, common.view(np.uint64))).withColumnRenamed("node", "set_id")
                  .join(distinct, "set_id").select("set_id", "root", "n", "copies"))
-    compared = exact_links(saved(_sets(docs, membership(near, "set_id")).join(near, "set_id")))
+    compared = exact_links(_sets(docs, membership(near, "set_id")).join(near, "set_id"))
     group = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     known = (distinct.drop("n").join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
