@@ -95,24 +95,27 @@ def word_ids(path: str) -> WordIds:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32."""
+    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32 and the token ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(tokenizer)
         for batch in batches:
-            rows = []
+            rows, pieces = [], []
             texts = (ids for _, part in row_slices(batch.column(1)) for ids in ids_of.encode([x or "" for x in part.to_pylist()]))
             for doc, ids in zip(batch.column(0).to_pylist(), texts):
                 ids += END_ID.to_bytes(4, "little")
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start:4 * (start + capacity)]
                     rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part)))
+                    pieces.append(part)
             if rows:
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                ends = np.append(0, np.cumsum(columns[3].to_numpy())).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(pieces), "<i4")))
+                yield pa.RecordBatch.from_arrays([*columns, ids], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def fullest(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -197,13 +200,16 @@ def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
 
     ``docs`` has doc_id and text; other columns are ignored. Each document is
     its token ids and a closing id 1, so a null or empty text is one token.
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset; an
-    empty table gives an empty result, repeated rows are packed each.
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset and ids,
+    the tokens that stand there; an empty table gives an empty result, repeated
+    rows are packed each.
     """
-    return pack(tokenized_pieces(docs, tokenizer, capacity), capacity)
+    pieces = saved(tokenized_pieces(docs, tokenizer, capacity).withColumn("row", F.monotonically_increasing_id()))
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row").drop("row")  # tokens travel once
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole documents table in sequences of 4096 tokens."""
-    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where the tokens of the whole documents table stand in sequences of 4096, with their checksums."""
+    pieces = tokenized_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"),
+                              os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(pieces.drop("ids"))
