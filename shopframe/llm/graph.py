@@ -102,6 +102,11 @@ def links_by_key(docs: DataFrame, keyed: Callable[[pa.RecordBatch], Iterable[tup
     return packed.groupBy("bucket").applyInArrow(tie, "a long, b long").distinct()
 
 
+def nodes(links: DataFrame) -> DataFrame:
+    """Each node with a link, once: column node."""
+    return links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it can reach: columns node, root.
 

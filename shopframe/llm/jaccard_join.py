@@ -11,10 +11,11 @@ where a segment's subset is equal. The steps:
    elements that are not common across the corpus come first, so a passage in
    very many documents does not draw them together. For the smallest sets a
    single segment with its one-deletion neighbourhood is cheaper, and is used.
-3. Shared subsets tie documents into candidate groups. Linked sets share three
-   quarters of their elements, so a set with more than a quarter of its own
-   elements in no other candidate is left out.
-4. The remaining sets of each group are compared exactly, block by block.
+3. Documents that share a subset with another are candidates. Those that also
+   share one of their rarest elements form groups. Linked sets always do, while
+   a passage in many documents ties no groups together, so groups stay small
+   however large the table is.
+4. The sets of each group are compared exactly, block by block.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, saved, widen
+from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, nodes, saved, widen
 from shopframe.llm.shingles import mix, shingle_sets
 
 BAND = 1.5         # each size band ends at this multiple of its start
@@ -172,14 +173,16 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": names, "b": root, "links": linked @ copies})
 
 
-def _can_link(sets: DataFrame) -> DataFrame:
-    """The set_id of each set that has at most a quarter of its elements to itself.
+def _rarest(sets: DataFrame, buckets: int) -> DataFrame:
+    """The rarest elements (rare) of each set that can have a link, by set_id.
 
-    Elements are dealt out by hash and counted there. The places of those seen
-    once go back to the chunk of sets that they came from, two bytes each.
+    Linked sets share three quarters of their elements. So if all elements are
+    put in one order, two linked sets also share one among the first quarter, and
+    one more, of each. Rare elements come first, as few unlinked sets share them.
+    Sets that have more than a quarter of their elements to themselves are left
+    out. Elements are dealt out by hash and counted there; then they go back to
+    the chunk of sets that they came from, those seen once as two bytes each.
     """
-    buckets = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), CHUNK):
@@ -197,36 +200,56 @@ def _can_link(sets: DataFrame) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
                     names=["bucket", "chunk", "tokens", "owner", "names", "sizes"])
 
-    def alone(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table) -> pa.Table:
         parts = [widen(x) for x in table["tokens"].to_pylist()]
         _, place, seen = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        once = np.split(seen[place] == 1, np.cumsum([len(x) for x in parts])[:-1])
-        owner = [np.frombuffer(x, np.uint16)[o].tobytes() for x, o in zip(table["owner"].to_pylist(), once)]
-        return pa.table({"chunk": table["chunk"], "owner": pa.array(owner, pa.binary()), "names": table["names"], "sizes": table["sizes"]})
-
-    def keep(table: pa.Table) -> pa.Table:
+        seen = np.split(np.minimum(seen, 65535).astype(np.uint16)[place], np.cumsum([len(x) for x in parts])[:-1])
+        rows = []
+        for tokens, owner, n in zip(parts, table["owner"].to_pylist(), seen):
+            owner, shared = np.frombuffer(owner, np.uint16), n > 1
+            rows.append((owner[~shared].tobytes(), owner[shared].tobytes(), narrow(tokens[shared]), n[shared].tobytes()))
+        columns = dict(zip(("alone", "owner", "tokens", "seen"), (pa.array(x, pa.binary()) for x in zip(*rows))))
+        return pa.table({"chunk": table["chunk"], **columns, "names": table["names"], "sizes": table["sizes"]})
+
+    def choose(table: pa.Table) -> pa.Table:
         names, sizes = (np.frombuffer(next(x for x in table[c].to_pylist() if x), np.int64) for c in ("names", "sizes"))
-        count = np.bincount(np.frombuffer(b"".join(table["owner"].to_pylist()), np.uint16), minlength=len(names))
-        return pa.table({"set_id": names[4 * count <= sizes]})
+        alone, owner, seen = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint16) for c in ("alone", "owner", "seen"))
+        tokens = widen(b"".join(table["tokens"].to_pylist()))
+        left = sizes // 4 + 1 - np.bincount(alone, minlength=len(names))
+        order = np.lexsort((tokens, seen, owner))
+        owner, tokens = owner[order], tokens[order]
+        heads = np.searchsorted(owner, np.arange(len(names)))
+        can = np.flatnonzero(left > 0)
+        return pa.table({"set_id": names[can], "rare": pa.array([narrow(tokens[a:a + n]) for a, n in zip(heads[can], left[can])], pa.binary())})
 
     dealt = sets.select("set_id", "tokens").mapInArrow(deal, "bucket int, chunk long, tokens binary, owner binary, names binary, sizes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(alone, "chunk long, owner binary, names binary, sizes binary")
-    return counted.groupBy("chunk").applyInArrow(keep, "set_id long")
+    counted = dealt.groupBy("bucket").applyInArrow(
+        count, "chunk long, alone binary, owner binary, tokens binary, seen binary, names binary, sizes binary")
+    return counted.groupBy("chunk").applyInArrow(choose, "set_id long, rare binary")
+
+
+def _by_rare_element(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    rare = [widen(x) for x in batch.column(1).to_pylist()]
+    if rare:
+        yield mix(np.concatenate(rare)), np.repeat(batch.column(0).to_numpy(), [len(x) for x in rare])
 
 
-def exact_links(sets: DataFrame) -> DataFrame:
-    """Exact links between the sets of each candidate group.
+def exact_links(sets: DataFrame, count: int) -> DataFrame:
+    """Exact links between the sets that share a rare element, directly or through others.
 
-    ``sets`` has set_id (once each), root (its group), n (elements), copies
+    ``sets`` has about ``count`` rows of set_id (once each), n (elements), copies
     (documents with that set) and tokens. It is best dealt out by set_id and not
     saved: then one shuffle of it serves both sides of the first join. Sets that
-    have too much to themselves are left out there. Linked sets differ by a third
+    share rare elements form groups. Linked sets differ by a third
     in size at most, so a group is cut into steps of that ratio, and sets meet
     only those of their own step and the next. Large steps are cut into blocks,
     and each task compares two. Returns a, b and links: for each set and task, a
     set it can reach there, and the documents linked with it.
     """
-    sets = saved(sets.join(_can_link(sets), "set_id"))
+    buckets = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // CHUNK)
+    sets = saved(sets.join(_rarest(sets, buckets), "set_id"))
+    groups = components(links_by_key(sets.select("set_id", "rare"), _by_rare_element))
+    sets = sets.drop("rare").join(groups.withColumnRenamed("node", "set_id"), "set_id")
 
     def step(n: str) -> Column:
         return F.floor(F.log(F.col(n).cast("double")) / np.log(4 / 3) - 1e-9).cast("int")
@@ -272,9 +295,9 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     distinct = rows.where("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("n").alias("n"))
 
-    near = saved(components(_candidates(docs, common.view(np.uint64))).withColumnRenamed("node", "set_id")
-                 .join(distinct, "set_id").select("set_id", "root", "n", "copies"))
-    compared = exact_links(_sets(docs, membership(near, "set_id")).join(near, "set_id"))
+    near = saved(nodes(_candidates(docs, common.view(np.uint64))).withColumnRenamed("node", "set_id")
+                 .join(distinct, "set_id").select("set_id", "n", "copies"))
+    compared = exact_links(_sets(docs, membership(near, "set_id")).join(near, "set_id"), near.count())
     group = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     known = (distinct.drop("n").join(group.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")

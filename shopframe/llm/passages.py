@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, saved
+from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, nodes, saved
 from shopframe.llm.jaccard_join import exact_links
 from shopframe.llm.shingles import WIDTH, characters, mix, row_slices, runs, text_buffer, words
 
@@ -109,7 +109,7 @@ def _near(docs: DataFrame) -> DataFrame:
                     yield key, found.names
 
     texts = docs.select("text")
-    near = saved(components(links_by_key(texts, keyed)))
+    near = saved(nodes(links_by_key(texts, keyed)))
     wanted = membership(near, "node")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def _near(docs: DataFrame) -> DataFrame:
     sets = (texts.mapInArrow(read, "set_id long, tokens binary").dropDuplicates(["set_id"])
             .join(near.withColumnRenamed("node", "set_id"), "set_id")
             .withColumn("copies", F.lit(1).cast("long")).withColumn("n", (F.length("tokens") / 5).cast("long")))
-    return components(exact_links(sets).select("a", "b"))
+    return components(exact_links(sets, near.count()).select("a", "b"))
 
 
 def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
