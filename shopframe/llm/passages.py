@@ -11,8 +11,8 @@ cut alike wherever it stands, also in the middle of a line. Then:
 3. Paragraphs of a component that spans documents are repeats. Neighbouring
    repeats make up a passage, and passages of at least 20 words are reported.
 4. A changed word can part a passage into shorter ones. Those are extended into
-   the words around them, as far as other documents have them beside the same
-   paragraph too, and are reported from 30 words on.
+   the words around them, as far as most of the shingles there stand in other
+   documents too, and are reported from 30 words on.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, nodes, saved
+from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, nodes, saved, widen
 from shopframe.llm.jaccard_join import exact_links
 from shopframe.llm.shingles import WIDTH, characters, mix, row_slices, runs, text_buffer, words
 
@@ -32,9 +33,7 @@ REACH = 6             # words on both sides; paragraphs have 7 words or more, 13
 BANDS, ROWS = 12, 4   # finds 1 - (1 - 0.75 ** 4) ** 12 = 99% of pairs at a similarity of 0.75; unlike texts seldom meet
 PASSAGE = 20          # words
 EXTENDED = 30         # words of a passage that is only found by extension
-AROUND = 24           # words on each side that are looked at for that, in
-SAMPLED = 4           # one of so many shingles, chosen by hash
-AGREE = 0.6           # least share of those within the extended passage that others have too
+AGREE = 6             # least number of ten shingles in the extension that others have too
 
 _SALTS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
@@ -128,46 +127,84 @@ def _near(docs: DataFrame) -> DataFrame:
     return components(exact_links(sets, near.count()).select("a", "b"))
 
 
+def _reach(shared: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words of each repeat in one text once it is extended on both sides.
+
+    ``shared`` tells for each shingle of the text whether other documents have it.
+    Each side is extended to where agreement outweighs the rest by most.
+    """
+    total = np.append(0, np.cumsum(np.where(shared, 10 - AGREE, -AGREE)))
+    highest = np.flatnonzero(total == np.maximum.accumulate(total[::-1])[::-1])
+    lowest = np.flatnonzero(total == np.minimum.accumulate(total))
+    until = highest[np.searchsorted(highest, ends - WIDTH + 1)] + WIDTH - 1
+    return until - lowest[np.searchsorted(lowest, starts, "right") - 1]
+
+
 def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
     """Repeats in short passages (doc_id, paragraph) that go on around them, with the extended passage's words.
 
-    Shingles around a repeat are compared by key with those around all repeats
-    of its component, so no two copies are paired.
+    All shingles of all documents are dealt out by hash, and those that several
+    documents have go back, as places, to the slice of texts that they came from.
     """
-    short = copies.where(F.col("passage_words") < PASSAGE).select("component_id").distinct()
-    looked = saved(copies.join(short, "component_id", "left_semi").select("doc_id", "paragraph", "words", "component_id").distinct()
-                   .withColumn("place", F.col("doc_id").bitwiseXOR(F.shiftleft("paragraph", 12))))
-    places = membership(looked, "place")
+    places = membership(copies.where(F.col("passage_words") < PASSAGE).select(
+        F.col("doc_id").bitwiseXOR(F.shiftleft("paragraph", 12)).alias("place")), "place")
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // 8192)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, part in row_slices(batch.column(1)):
-                found = Paragraphs(part)
+                found, chunk = Paragraphs(part), chunk + 1
                 at = np.flatnonzero(holds(wanted, found.names))
                 at = at[holds(places, ids[first + found.rows[at]] ^ (found.number[at] << 12))]
-                grams, around = runs(found.hashes, WIDTH), [np.zeros(0, np.int64)]
-                for row, a, b in zip(found.rows[at], found.starts[at], found.ends[at]):
-                    last = found.bounds[row + 1] - WIDTH + 1
-                    k = np.append(np.arange(max(found.bounds[row], a - AROUND), a), np.arange(b - WIDTH + 1, min(last, b + AROUND)))
-                    around.append(k[grams[k] % np.uint64(SAMPLED) == 0])
-                ends, k = np.cumsum([len(x) for x in around]).astype(np.int32), np.concatenate(around)
-                offset = k - np.repeat(found.starts[at], np.diff(ends))
+                length = np.diff(found.bounds)
+                row = np.repeat(np.arange(len(length)), length)
+                word = np.flatnonzero(np.arange(len(row)) + WIDTH <= found.bounds[row + 1])
+                if not len(word):
+                    continue
+                keys, doc = runs(found.hashes, WIDTH)[word], mix(ids.view(np.uint64)[first + row[word]]).astype(np.uint32)
+                bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                keys, doc, word = keys[order], doc[order], word[order].astype(np.uint32)
+                rows = [(i, chunk, narrow(keys[a:b]), doc[a:b].tobytes(), word[a:b].tobytes(), None, None)
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                repeats = np.stack([ids[first + found.rows[at]], found.number[at], found.starts[at], found.ends[at]])
+                rows[0] = (*rows[0][:5], found.bounds.astype(np.int64).tobytes(), repeats.astype(np.int64).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + found.rows[at]]), pa.array(found.number[at]), pa.ListArray.from_arrays(ends, pa.array(offset.astype(np.int32))),
-                     pa.ListArray.from_arrays(ends, pa.array(grams[k].view(np.int64) if len(k) else k))],
-                    names=["doc_id", "paragraph", "offsets", "keys"])
-
-    around = saved(docs.mapInArrow(read, "doc_id long, paragraph long, offsets array<int>, keys array<long>").join(looked.drop("place"), ["doc_id", "paragraph"]))
-    each = around.select("doc_id", F.col("paragraph").cast("int").alias("paragraph"), "component_id", F.explode(F.arrays_zip("offsets", "keys")).alias("x")).select(
-        F.xxhash64("component_id", "x.keys").alias("key"), "doc_id", "paragraph", F.col("x.offsets").alias("offset"))
-    shared = each.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    same = each.join(shared, "key").groupBy("doc_id", "paragraph").agg(F.collect_set("offset").alias("same"))
-    seen = around.join(same, ["doc_id", "paragraph"]).withColumn("from", F.least(F.lit(0), F.array_min("same"))).withColumn(
-        "to", F.greatest("words", F.array_max("same") + WIDTH))
-    within = F.size(F.filter("offsets", lambda x: (x >= F.col("from")) & (x + WIDTH <= F.col("to"))))
-    return seen.where((F.col("to") - F.col("from") >= EXTENDED) & (F.size("same") >= AGREE * within)).select(
-        "doc_id", "paragraph", (F.col("to") - F.col("from")).alias("extended")).distinct()
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 5))],
+                    names=["bucket", "chunk", "keys", "docs", "words", "bounds", "repeats"])
+
+    def share(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
+        keys, doc = widen(b"".join(table["keys"].to_pylist())), np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint32)
+        order = np.argsort(keys, kind="stable")
+        keys, doc = keys[order], doc[order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        several = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
+        shared = np.zeros(len(keys), bool)
+        shared[order] = np.repeat(several, np.diff(np.append(heads, len(keys))))
+        marks = np.split(shared, np.cumsum([len(x) for x in parts])[:-1])
+        return pa.table({"chunk": table["chunk"], "words": pa.array([x[m].tobytes() for x, m in zip(parts, marks)], pa.binary()),
+                         "bounds": table["bounds"], "repeats": table["repeats"]})
+
+    def extend(table: pa.Table) -> pa.Table:
+        bounds, repeats = (np.frombuffer(next(x for x in table[c].to_pylist() if x is not None), np.int64) for c in ("bounds", "repeats"))
+        shared = np.zeros(bounds[-1], bool)
+        shared[np.frombuffer(b"".join(table["words"].to_pylist()), np.uint32)] = True
+        ids, number, starts, ends = repeats.reshape(4, -1)
+        words, rows = np.zeros(len(ids), np.int64), np.searchsorted(bounds, starts, "right") - 1
+        heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else rows
+        for a, b in zip(heads, np.append(heads[1:], len(rows))):
+            low, high = bounds[rows[a]], bounds[rows[a] + 1]
+            words[a:b] = _reach(shared[low:high - WIDTH + 1], starts[a:b] - low, ends[a:b] - low)
+        far = words >= EXTENDED
+        return pa.table({"doc_id": ids[far], "paragraph": number[far], "extended": words[far]})
+
+    dealt = docs.mapInArrow(deal, "bucket int, chunk long, keys binary, docs binary, words binary, bounds binary, repeats binary")
+    marked = dealt.groupBy("bucket").applyInArrow(share, "chunk long, words binary, bounds binary, repeats binary")
+    return marked.groupBy("chunk").applyInArrow(extend, "doc_id long, paragraph long, extended long").distinct()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

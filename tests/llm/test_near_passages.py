@@ -2,7 +2,9 @@
 
 import random
 
-from shopframe.llm.passages import repeated_passages
+import numpy as np
+
+from shopframe.llm.passages import _reach, repeated_passages
 
 
 def test_passages_with_changed_words_are_found(spark):
@@ -26,3 +28,10 @@ def test_passages_with_changed_words_are_found(spark):
     assert sum(a in ids and b in ids for a, b in planted) >= 0.95 * len(planted)
     assert max(ids) < clean.start
     assert all(x.passage_words >= 20 for x in found)
+
+
+def test_repeats_are_extended_to_the_end_of_the_passage():
+    shared = np.zeros(500, bool)
+    shared[100:300] = True
+    shared[200:205] = False  # a changed word
+    assert _reach(shared, np.array([150, 400]), np.array([158, 410])).tolist() == [204, 410 - 100]
