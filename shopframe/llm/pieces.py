@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from shopframe.llm.shingles import row_slices
 SPACE = "▁"          # stands for a space in pieces
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 100     # longer words seldom come again
+LEARNT_TEXT = 1 << 20    # characters of texts whose new words are merged together
+_NEVER = 1 << 30         # the order of a merge that the model does not have
 ENCODED = "doc_id long, ids array<int>, ends array<int>, decoded string"
 
 
@@ -86,6 +88,61 @@ class Pieces(dict):
             self.surface[i] = bytes([b])
         # Words are cut before spaces unless a piece has a space after another character.
         self.cut = all(SPACE not in piece.lstrip(SPACE) for piece in normal)
+        self._number_symbols()
+
+    def _number_symbols(self) -> None:
+        """Number all pieces and single-byte characters, and list which two make up a third."""
+        number = {symbol: i for i, symbol in enumerate(dict.fromkeys([*self.rank, *map(chr, range(128))]))}
+        self.characters = np.full(0x110000, -1, np.int32)
+        for symbol, i in number.items():
+            if len(symbol) == 1:
+                self.characters[ord(symbol)] = i
+        known = [self.rank.get(symbol) or (0, self.bytes[ord(symbol)]) for symbol in number]
+        self.tokens = np.array([(i, len(symbol.replace(SPACE, " ").encode())) for symbol, (_, i) in zip(number, known)], np.int32)
+        _, order = np.unique([worth for worth, _ in known], return_inverse=True)
+        self.order = np.append(order, _NEVER)  # the last number stands for no piece
+        joints = {(number[piece[:cut]] << 32) + number[piece[cut:]]: number[piece] for piece in self.rank
+                  for cut in range(1, len(piece)) if piece[:cut] in number and piece[cut:] in number}
+        self.halves = np.array(sorted(joints) + [2**63 - 1], np.int64)
+        self.joints = np.array([joints[x] for x in sorted(joints)] + [len(number)], np.int32)
+
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two neighbours make up, or the number for none."""
+        both = (left.astype(np.int64) << 32) + right
+        at = np.searchsorted(self.halves, both)
+        return np.where(self.halves[at] == both, self.joints[at], self.joints[-1])
+
+    def learn(self, words: list[str]) -> None:
+        """Merge new words together: in each round, every word joins its best two neighbours."""
+        text = "".join([SPACE + word for word in words]).replace(" ", SPACE)
+        symbols = self.characters[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        lengths = np.array([len(word) + 1 for word in words], np.int64)
+        number = np.arange(len(words))
+        # Words with characters of several tokens are merged on their own when they are asked for.
+        known = np.minimum.reduceat(symbols, np.cumsum(lengths) - lengths) >= 0
+        symbols, number, lengths = symbols[np.repeat(known, lengths)], number[known], lengths[known]
+        joint = np.append(self._joint(symbols[:-1], symbols[1:]), self.joints[-1:])[:len(symbols)]
+        joint[np.cumsum(lengths) - 1] = self.joints[-1]
+        while len(number):
+            best = np.minimum.reduceat((self.order[joint] << 32) + np.arange(len(joint)), np.cumsum(lengths) - lengths)
+            merges = best >> 32 < _NEVER
+            done = np.repeat(~merges, lengths)
+            packed, start = self.tokens[symbols[done]].tobytes(), 0
+            for i, end in zip(number[~merges].tolist(), (8 * np.cumsum(lengths[~merges])).tolist()):
+                self[words[i]] = packed[start:end]
+                start = end
+
+            at = best[merges] & 0xFFFFFFFF
+            symbols[at] = joint[at]
+            kept = ~done
+            kept[at + 1] = False
+            joint[at] = joint[at + 1]
+            place = np.cumsum(kept)[at] - 1
+            symbols, joint, number, lengths = symbols[kept], joint[kept], number[merges], lengths[merges] - 1
+            ends = np.cumsum(lengths)
+            right, left = place[place + 1 < ends], place[place > ends - lengths]
+            joint[right] = self._joint(symbols[right], symbols[right + 1])
+            joint[left - 1] = self._joint(symbols[left - 1], symbols[left])
 
     def __missing__(self, word: str) -> bytes:
         """Ids and lengths of a space followed by ``word``."""
@@ -152,19 +209,35 @@ class Pieces(dict):
         prefix = rules.add_dummy_prefix and (kept > 0 or bool(data) and not rules.remove_extra_whitespaces)
         return " " * prefix + result[:kept].decode(), np.array((source[:1] or [0]) * prefix + source[:kept] + [at], np.int64)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of a text and the byte of the text at which each one ends."""
-        plain, source = self.normalised(text)
-        if not plain:
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of each text and the byte of the text at which each one ends."""
+        waiting, size = [], 0
+        for text in texts:
+            plain, source = self.normalised(text)
+            if plain and (not self.cut or plain[0] != " "):
+                raise ValueError("the model does not begin words with a space")
+            words = re.findall(" ( *[^ ]+| *$)", plain) if "  " in plain else plain[1:].split(" ") if plain else []
+            waiting.append((words, source))
+            size += len(plain)
+            if size > LEARNT_TEXT:
+                yield from self._looked_up(waiting)
+                waiting, size = [], 0
+        yield from self._looked_up(waiting)
+
+    def _looked_up(self, texts: list[tuple[list[str], np.ndarray | None]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        if not self.cut or plain[0] != " ":
-            raise ValueError("the model does not begin words with a space")
-        words = re.findall(" ( *[^ ]+| *$)", plain) if "  " in plain else plain[1:].split(" ")
-        pairs = np.frombuffer(b"".join([self[word] for word in words]), np.int32).reshape(-1, 2)
-        ends = np.cumsum(pairs[:, 1], dtype=np.int64)
-        return pairs[:, 0], np.maximum(ends - 1, 0) if source is None else source[ends]
+        new = [word for word in set().union(*[words for words, _ in texts]).difference(self) if len(word) <= LONGEST_CACHED]
+        if new:
+            self.learn(new)
+        for words, source in texts:
+            pairs = np.frombuffer(b"".join([self[word] for word in words]), np.int32).reshape(-1, 2)
+            ends = np.cumsum(pairs[:, 1], dtype=np.int64)
+            yield pairs[:, 0], np.maximum(ends - 1, 0) if source is None else source[ends]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of one text and the byte of the text at which each one ends."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, without the space that the model puts before it."""
@@ -198,8 +271,7 @@ def encoded_documents(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for first, part in row_slices(batch.column(1)):
                 ids, ends, sizes, texts = [], [], [0], []
-                for text in part.to_pylist():
-                    found, until = pieces.encode(text or "")
+                for found, until in pieces.encode_all(text or "" for text in part.to_pylist()):
                     last = until[-1:] if len(until) else [0]
                     ids += [found, [pieces.end]]
                     ends += [until, last]

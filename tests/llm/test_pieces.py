@@ -58,6 +58,15 @@ def test_any_text(models, text):
     same(models, text)
 
 
+def test_new_words_of_all_texts_are_merged_together(monkeypatch):
+    alone = []
+    monkeypatch.setattr(Pieces, "_merged", lambda self, word: alone.append(word))
+    texts = [" ".join(f"{word}{i * 7919:x}\n{i}" for word in ("colour", "Straße", "x")) for i in range(2000)]
+    found = [ids.tolist() for ids, _ in Pieces(MODEL).encode_all(texts)]
+    assert found == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode(texts)
+    assert alone == []
+
+
 def test_documents_with_odd_rows(spark):
     rows = [(i, text, "x", None) for i, text in enumerate([*TEXTS, None, "again", "again"])] + [(None, "no id", "x", None)]
     rows.append((99, "A long text with many words. " * 50_000, None, None))
