@@ -12,6 +12,10 @@ split that key's partition: a left outer join may only split its left side.
 where the unmatched rows come from an anti-join against the distinct keys
 of ``right`` only (``right_keys``, typically a cheap projection of an input
 table), so the large side is not computed twice.
+
+Both joins keep the narrow side of a partition in a hash table, the rows of
+``left`` or the distinct keys, and let the other rows pass by it. A sort would
+hold all rows of a partition in memory.
 """
 
 from __future__ import annotations
@@ -31,9 +35,9 @@ def preserving_join(left: DataFrame, right: DataFrame, key: str,
     extra = [c for c in right.columns if c != key]
     keys = (right_keys if right_keys is not None else right).select(key).where(
         F.col(key).isNotNull()).distinct()
-    matched = left.join(right, key, "inner").select(*left.columns, *extra)
+    matched = left.hint("shuffle_hash").join(right, key, "inner").select(*left.columns, *extra)
     types = dict(right.dtypes)
-    unmatched = left.join(keys, key, "left_anti").select(
+    unmatched = left.join(keys.hint("shuffle_hash"), key, "left_anti").select(
         *left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
     )
     return matched.unionByName(unmatched)

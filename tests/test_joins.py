@@ -18,3 +18,10 @@ def test_preserving_join_equals_left_join(spark):
     assert ok, why
     got_keys = spark_rows(preserving_join(left, right, "k", right_keys=right.select("k")))
     assert rows_match(got_keys, want)[0]
+
+
+def test_preserving_join_holds_no_sorted_partition(spark):
+    left = spark.createDataFrame([(1, "a")], "k int, l string")
+    right = spark.createDataFrame([(1, "x")], "k int, r string")
+    plan = preserving_join(left, right, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
