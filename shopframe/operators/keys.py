@@ -44,13 +44,14 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
     """Non-NULL values of ``child.column`` that match no ``parent_key``, with child row counts.
 
     The child is reduced to one row per value before the anti-join, so the
-    join only sees distinct values on both sides.
+    join only sees distinct values on both sides. Both are dealt out by value
+    already, so the parents' keys are hashed in place instead of sorted.
     """
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("row_count")
     )
     parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return values.join(parents, column, "left_anti").select(
+    return values.join(parents.hint("shuffle_hash"), column, "left_anti").select(
         F.col(column).cast("string").alias("key_value"), "row_count"
     )
 

@@ -35,7 +35,7 @@ def apply_upsert(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
 def key_overlap(source_keys: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row: keys_updated (distinct source keys in target), keys_inserted (the others)."""
     present = target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_in", F.lit(1))
-    flagged = source_keys.select(key).distinct().join(present, key, "left")
+    flagged = source_keys.select(key).distinct().hint("shuffle_hash").join(present, key, "left")
     return flagged.agg(
         F.count_if(F.col("_in").isNotNull()).alias("keys_updated"),
         F.count_if(F.col("_in").isNull()).alias("keys_inserted"),

@@ -7,6 +7,9 @@ set aside with the rules they fail.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,19 +71,17 @@ FROM e GROUP BY batch_no ORDER BY batch_no
 EXTRACT_LIMITS = {c: schemas.text_limit(c) for c in schemas.text_columns(schemas.EXTRACT)}
 
 
-def with_reasons(extract: DataFrame) -> DataFrame:
-    """The extract plus ``reasons``: the rules each row fails, in rule order (empty if none)."""
-    rules = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in KEY_COLUMNS]
-    rules.append(F.when(too_long_condition(EXTRACT_LIMITS), F.lit("too_long")))
-    return extract.withColumn("reasons", F.filter(F.array(*rules), lambda r: r.isNotNull()))
-
-
 def quarantine(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, failing rows with reasons); together exactly the extract."""
-    checked = with_reasons(extract)
-    failing = checked.where(F.size("reasons") > 0)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    return clean, failing
+    """(clean rows, failing rows with reasons); together exactly the extract.
+
+    ``reasons`` lists the rules that a row fails, in rule order. Only failing
+    rows get that list; every reader of the clean rows just tests the rules.
+    """
+    rules = {f"null_{c}": F.col(c).isNull() for c in KEY_COLUMNS}
+    rules["too_long"] = F.coalesce(too_long_condition(EXTRACT_LIMITS), F.lit(False))
+    fails = reduce(or_, rules.values())
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(rule)) for rule, failed in rules.items()]))
+    return extract.where(~fails), extract.where(fails).withColumn("reasons", reasons)
 
 
 def quarantine_extract_rows(spark: SparkSession, source, database: str | None = None) -> DataFrame:

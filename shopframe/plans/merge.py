@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.upsert import apply_upsert, key_overlap, latest_per_key
+from shopframe.session import shared_dir
 from shopframe.sources import schemas
 from shopframe.sources.model import read_extract
 from shopframe.sources.tables import open_model, replace_table
@@ -68,15 +69,18 @@ def merge_extract_lines(spark: SparkSession, source, database: str | None = None
 def merge_into_model(spark: SparkSession, extract: DataFrame, database: str) -> DataFrame:
     """Merge ``extract`` into all five model tables of ``database``, parents first and lines last.
 
+    The winners of a table are found once and kept in the shared folder while
+    the table is compared with them and merged, so the extract is read once per table.
     Returns (table_name, keys_updated, keys_inserted, rows_after).
     """
+    shared_dir(spark)
     reports = []
     for role in schemas.ROLES:
         name, key = schemas.STORED_NAMES[role], schemas.KEYS[role]
         target = spark.table(f"{database}.{name}")
-        source_keys = extract.where(F.col(key).isNotNull()).select(key)
-        overlap = key_overlap(source_keys, target, key).first()
-        merged = replace_table(spark, database, name, merge_table(extract, target, role), schemas.SCHEMAS[role])
+        winners = delivered_winners(extract, role).checkpoint()
+        overlap = key_overlap(winners, target, key).first()
+        merged = replace_table(spark, database, name, apply_upsert(target, winners, key), schemas.SCHEMAS[role])
         reports.append((name, overlap["keys_updated"], overlap["keys_inserted"], merged.count()))
     return spark.createDataFrame(
         reports, "table_name string, keys_updated bigint, keys_inserted bigint, rows_after bigint"

@@ -90,6 +90,19 @@ def test_merge_twice_changes_nothing(spark, data_dir, database):
         assert ok, f"{name}: {why}"
 
 
+def test_merge_reads_the_extract_once_per_table(spark, data_dir, database):
+    root, read = os.path.join(data_dir, "sf0.001"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    extract = read_extract(spark, root).limit(50)
+    merge.merge_into_model(spark, extract.mapInArrow(counted, extract.schema), open_model(spark, root, database))
+    assert read.value == 50 * len(schemas.ROLES)
+
+
 def test_whole_job_artifacts_hold_their_queries_rows(spark, data_dir, database):
     root = os.path.join(data_dir, "sf0.001")
     counts = {r.name: (r.kind, r.row_count) for r in jobs.extract_to_reports(spark, root, database).collect()}
