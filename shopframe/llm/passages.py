@@ -4,9 +4,9 @@ Texts are cut into paragraphs by their own words: one starts where the hash of a
 word pair is the least of all within a few words on both sides. So a passage is
 cut alike wherever it stands, also in the middle of a line. Then:
 
-1. Paragraphs get MinHash values of their five-word shingles. Those that agree on
-   a whole band are candidates; the bands are tuned to miss under 2% of pairs
-   at a similarity of 0.75.
+1. Each paragraph is the set of its five-word shingles, put in order of their
+   hashes. Two sets with a similarity of 0.75 always share one of the first
+   quarter, and one more, of each; paragraphs that do are candidates.
 2. Candidates are compared exactly, and links form components.
 3. Paragraphs of a component that spans documents are repeats. Neighbouring
    repeats make up a passage, and passages of at least 20 words are reported.
@@ -30,13 +30,10 @@ from shopframe.llm.jaccard_join import exact_links
 from shopframe.llm.shingles import WIDTH, characters, mix, row_slices, runs, text_buffer, words
 
 REACH = 6             # words on both sides; paragraphs have 7 words or more, 13 on average
-BANDS, ROWS = 12, 4   # finds 1 - (1 - 0.75 ** 4) ** 12 = 99% of pairs at a similarity of 0.75; unlike texts seldom meet
 PASSAGE = 20          # words
 EXTENDED = 30         # words of a passage that is only found by extension
 AGREE = 6             # least number of ten shingles in the extension that others have too
 
-_SALTS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-
 
 def paragraph_starts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """First words of the paragraphs of all texts whose words lie between ``bounds``."""
@@ -71,13 +68,16 @@ class Paragraphs:
         mixed = mix(self.shingles)
         self.names = mix(np.add.reduceat(mixed, self.heads) + count.astype(np.uint64)).view(np.int64) if len(count) else self.heads
 
-    def bands(self) -> Iterator[np.ndarray]:
-        """One key of each band for all paragraphs."""
-        for band in range(BANDS):
-            key = np.full(len(self.heads), band, np.uint64)
-            for salt in _SALTS[band * ROWS:(band + 1) * ROWS]:
-                key = mix(key + np.minimum.reduceat((self.shingles ^ salt) * np.uint64(0xD6E8FEB86659FD93), self.heads))
-            yield key
+    def leading(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first quarter, and one more, of each paragraph's distinct shingles by hash, as keys, with the paragraph's name."""
+        owner = np.repeat(np.arange(len(self.heads)), np.diff(np.append(self.heads, len(self.shingles))))
+        order = np.lexsort((self.shingles, owner))
+        shingles = self.shingles[order]
+        new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))
+        shingles, owner = shingles[new], owner[new]
+        size = np.bincount(owner)
+        first = np.arange(len(owner)) - (np.cumsum(size) - size)[owner] <= size[owner] // 4
+        return mix(shingles[first]), self.names[owner[first]]
 
 
 def _seen(docs: DataFrame) -> DataFrame:
@@ -104,8 +104,7 @@ def _near(docs: DataFrame) -> DataFrame:
         for _, part in row_slices(batch.column(0), 1 << 20):
             found = Paragraphs(part)
             if len(found.names):
-                for key in found.bands():
-                    yield key, found.names
+                yield found.leading()
 
     texts = docs.select("text")
     near = saved(nodes(links_by_key(texts, keyed)))
@@ -127,6 +126,18 @@ def _near(docs: DataFrame) -> DataFrame:
     return components(exact_links(sets, near.count()).select("a", "b"))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers of 32 bits that rise slowly or repeat, in little space: the steps between them, compressed by byte."""
+    steps = np.diff(values, prepend=np.uint32(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_pack`` packed."""
+    steps = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _reach(shared: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Words of each repeat in one text once it is extended on both sides.
 
@@ -168,7 +179,7 @@ def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 keys, doc, word = keys[order], doc[order], word[order].astype(np.uint32)
-                rows = [(i, chunk, narrow(keys[a:b]), doc[a:b].tobytes(), word[a:b].tobytes(), None, None)
+                rows = [(i, chunk, narrow(keys[a:b]), _pack(doc[a:b]), _pack(word[a:b]), None, None)
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 repeats = np.stack([ids[first + found.rows[at]], found.number[at], found.starts[at], found.ends[at]])
                 rows[0] = (*rows[0][:5], found.bounds.astype(np.int64).tobytes(), repeats.astype(np.int64).tobytes())
@@ -177,8 +188,9 @@ def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
                     names=["bucket", "chunk", "keys", "docs", "words", "bounds", "repeats"])
 
     def share(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
-        keys, doc = widen(b"".join(table["keys"].to_pylist())), np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint32)
+        packed = table["keys"].to_pylist()
+        parts, doc = ([_unpack(x, len(k) // 5) for x, k in zip(table[c].to_pylist(), packed)] for c in ("words", "docs"))
+        keys, doc = widen(b"".join(packed)), np.concatenate(doc)
         order = np.argsort(keys, kind="stable")
         keys, doc = keys[order], doc[order]
         heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))

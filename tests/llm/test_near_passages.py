@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from shopframe.llm import passages
 from shopframe.llm.passages import _reach, repeated_passages
 
 
@@ -35,3 +37,24 @@ def test_repeats_are_extended_to_the_end_of_the_passage():
     shared[100:300] = True
     shared[200:205] = False  # a changed word
     assert _reach(shared, np.array([150, 400]), np.array([158, 410])).tolist() == [204, 410 - 100]
+
+
+def test_few_keys_of_a_paragraph_find_all_near_ones(spark, monkeypatch):
+    pick, texts = random.Random(6), []
+    for _ in range(300):  # 7 of 9 shingles in common
+        first, *rest, last = (f"w{pick.randrange(20_000)}" for _ in range(12))
+        texts += [" ".join([first, *rest, last]), " ".join([first, *rest, "other"])]
+    seen, links_by_key = [], passages.links_by_key
+    monkeypatch.setattr(passages, "links_by_key", lambda docs, keyed: seen.append(keyed) or links_by_key(docs, keyed))
+    roots = {x.node: x.root for x in passages._near(spark.createDataFrame([(x,) for x in texts], "text string")).collect()}
+    names = passages.Paragraphs(pa.array(texts)).names.tolist()
+    assert all(roots[a] == roots[b] == min(a, b) for a, b in zip(names[::2], names[1::2]))
+    assert sum(len(keys) for keys, _ in seen[0](pa.record_batch([pa.array(texts)], ["text"]))) <= 3 * len(texts)
+
+
+def test_places_of_shingles_are_packed_small_and_whole():
+    places = np.flatnonzero(np.random.default_rng(7).random(500_000) < 0.02).astype(np.uint32)
+    repeated = np.repeat(places[::-50], 50)
+    assert (passages._unpack(passages._pack(places), len(places)) == places).all()
+    assert (passages._unpack(passages._pack(repeated), len(repeated)) == repeated).all()
+    assert len(passages._pack(places)) < 1.5 * len(places)
