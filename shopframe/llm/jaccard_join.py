@@ -35,6 +35,7 @@ SPARE = 0.3        # share of further segments to choose from
 COMMON_SHARE = 300  # a shingle is common if one in so many documents of a batch has it
 COMMON_MOST = 50_000
 BLOCK = 1024       # sets compared with each other in one task
+FEW = 8            # sets of a task that are compared by their sorted elements, without a matrix
 CHUNK = 4096       # sets whose elements are dealt out together
 
 
@@ -153,24 +154,60 @@ def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def _few_counts(task: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sets that share elements within tasks of at most FEW sets each, and how many they share.
+
+    ``task`` rises from set to set. In the order of task, element and set, two
+    sets with an element in common stand less than FEW places apart.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(task[owner].astype(np.uint64) << np.uint64(40) | tokens, kind="stable")
+    owner, tokens = owner[order], tokens[order]
+    common = np.zeros(len(sizes) * FEW, np.int64)
+    for k in range(1, FEW):
+        same = np.flatnonzero((tokens[k:] == tokens[:-k]) & (task[owner[k:]] == task[owner[:-k]]))
+        common += np.bincount(owner[same] * FEW + owner[same + k] - owner[same], minlength=len(common))
+    pair = np.flatnonzero(common)
+    return pair // FEW, pair // FEW + pair % FEW, common[pair]
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    """Exact links in one block, or between two: each set's smallest reachable set and its linked documents."""
-    names, copies = table["set_id"].to_numpy(), table["copies"].to_numpy()
-    sets = [widen(x) for x in table["tokens"].to_pylist()]
+    """Exact links within blocks, or between two: each linked set's smallest reachable set and its linked documents.
+
+    Rows with the same root, left and right are a task of their own.
+    """
+    keys = [table[c].to_numpy() for c in ("right", "left", "root")]
+    order = np.lexsort(keys)
+    new = np.append(True, np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0))
+    names, copies, left, right, part = (table[c].to_numpy()[order] for c in ("set_id", "copies", "left", "right", "part"))
+    packed = table["tokens"].to_pylist()
+    sets = [widen(packed[i]) for i in order]
     sizes = np.array([len(x) for x in sets])
-    linked = 7 * _common_counts(sets).astype(np.int64) >= 3 * (sizes[:, None] + sizes)
-    np.fill_diagonal(linked, False)
-    left, right, part = (table[c].to_numpy() for c in ("left", "right", "part"))
-    if left[0] != right[0]:  # pairs inside a block belong to the task of that block
-        linked &= part[:, None] != part
+    heads = np.flatnonzero(new)
+    count = np.diff(np.append(heads, len(names)))
+    few = np.flatnonzero(np.repeat((count > 1) & (count <= FEW), count))
+    pairs = []
+    if len(few):
+        a, b, common = _few_counts((np.cumsum(new) - 1)[few], sizes[few], np.concatenate([sets[i] for i in few]))
+        pairs.append((few[a], few[b], common))
+    for first, n in zip(heads[count > FEW], count[count > FEW]):
+        common = np.triu(_common_counts(sets[first:first + n]), 1)
+        a, b = np.nonzero(common)
+        pairs.append((first + a, first + b, common[a, b].astype(np.int64)))
+    a, b, common = (np.concatenate(x) for x in zip(*pairs)) if pairs else (heads[:0],) * 3
+    # Pairs inside a block belong to the task of that block.
+    linked = (7 * common >= 3 * (sizes[a] + sizes[b])) & (a != b) & ((left[a] == right[a]) | (part[a] != part[b]))
+    a, b = np.append(a[linked], b[linked]), np.append(b[linked], a[linked])
     root = names.copy()
-    a, b = np.nonzero(linked)
     while len(a):
         before = root.copy()
         np.minimum.at(root, a, before[b])
         if (root == before).all():
             break
-    return pa.table({"a": names, "b": root, "links": linked @ copies})
+    links = np.zeros(len(names), np.int64)
+    np.add.at(links, a, copies[b])
+    found = np.unique(a)
+    return pa.table({"a": names[found], "b": root[found], "links": links[found]})
 
 
 def _rarest(sets: DataFrame, buckets: int) -> DataFrame:
@@ -243,8 +280,9 @@ def exact_links(sets: DataFrame, count: int) -> DataFrame:
     share rare elements form groups. Linked sets differ by a third
     in size at most, so a group is cut into steps of that ratio, and sets meet
     only those of their own step and the next. Large steps are cut into blocks,
-    and each task compares two. Returns a, b and links: for each set and task, a
-    set it can reach there, and the documents linked with it.
+    and each task compares two. Most groups are tiny, so the tasks of single-block
+    steps are handed over many at a time. Returns a, b and links: for each linked
+    set and task, a set it can reach there, and the documents linked with it.
     """
     buckets = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // CHUNK)
     sets = saved(sets.join(_rarest(sets, buckets), "set_id"))
@@ -272,9 +310,13 @@ def exact_links(sets: DataFrame, count: int) -> DataFrame:
     others = F.concat(named("below", -1), named("blocks", 0), named("above", 1))
     dealt = (sets.withColumn("step", step("n")).join(around, ["root", "step"])
              .withColumn("part", name(0, F.pmod(F.xxhash64("set_id"), "blocks"))).withColumn("other", F.explode(others))
+             .withColumn("beside", F.shiftright("other", 32) - F.col("step"))
+             .withColumn("single", (F.col("blocks") == 1) & (F.when(F.col("beside") < 0, F.col("below")).when(F.col("beside") > 0, F.col("above")).otherwise(1) == 1))
              .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-                     "part", "set_id", "copies", "tokens"))
-    return saved(dealt.groupBy("root", "left", "right").applyInArrow(_compare, "a long, b long, links long"))
+                     "part", "set_id", "copies", "tokens", "single"))
+    task = F.xxhash64("root", "left", "right")
+    dealt = dealt.withColumn("batch", F.when(F.col("single"), F.pmod(task, F.lit(4 * buckets))).otherwise(task)).drop("single")
+    return saved(dealt.groupBy("batch").applyInArrow(_compare, "a long, b long, links long"))
 
 
 def jaccard_groups(docs: DataFrame) -> DataFrame:

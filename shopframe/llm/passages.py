@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from shopframe.llm.graph import components, holds, links_by_key, membership, narrow, nodes, saved, widen
 from shopframe.llm.jaccard_join import exact_links
-from shopframe.llm.shingles import WIDTH, characters, mix, row_slices, runs, text_buffer, words
+from shopframe.llm.shingles import WIDTH, characters_before, mix, row_slices, runs, text_buffer, words
 
 REACH = 6             # words on both sides; paragraphs have 7 words or more, 13 on average
 PASSAGE = 20          # words
 EXTENDED = 30         # words of a passage that is only found by extension
 AGREE = 6             # least number of ten shingles in the extension that others have too
 
+_LOW = np.uint64(2**40 - 1)
+
 
 def paragraph_starts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """First words of the paragraphs of all texts whose words lie between ``bounds``."""
@@ -64,20 +66,30 @@ class Paragraphs:
         count = self.ends - self.starts - WIDTH + 1
         self.heads = np.cumsum(count) - count
         within = np.arange(count.sum()) - np.repeat(self.heads - self.starts, count)
-        self.shingles = runs(hashes, WIDTH)[within] if len(count) else hashes[:0]
+        self.runs = runs(hashes, WIDTH)
+        self.shingles = self.runs[within] if len(count) else hashes[:0]
         mixed = mix(self.shingles)
         self.names = mix(np.add.reduceat(mixed, self.heads) + count.astype(np.uint64)).view(np.int64) if len(count) else self.heads
 
+    def sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of each paragraph, as rising numbers of 40 bits, and how many each has."""
+        ends, shingles, sizes = np.append(self.heads, len(self.shingles)), [self.shingles[:0]], [self.heads[:0]]
+        for first in range(0, len(self.heads), 1 << 24):  # the paragraph's number takes the other 24 bits
+            bounds = ends[first:first + (1 << 24) + 1]
+            owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64) << np.uint64(40), np.diff(bounds))
+            found = np.sort(owner | self.shingles[bounds[0]:bounds[-1]] & _LOW)
+            found = found[np.append(True, found[1:] != found[:-1])]
+            shingles.append(found & _LOW)
+            sizes.append(np.bincount((found >> np.uint64(40)).astype(np.int64)))
+        return np.concatenate(shingles), np.concatenate(sizes)
+
     def leading(self) -> tuple[np.ndarray, np.ndarray]:
         """The first quarter, and one more, of each paragraph's distinct shingles by hash, as keys, with the paragraph's name."""
-        owner = np.repeat(np.arange(len(self.heads)), np.diff(np.append(self.heads, len(self.shingles))))
-        order = np.lexsort((self.shingles, owner))
-        shingles = self.shingles[order]
-        new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))
-        shingles, owner = shingles[new], owner[new]
-        size = np.bincount(owner)
-        first = np.arange(len(owner)) - (np.cumsum(size) - size)[owner] <= size[owner] // 4
-        return mix(shingles[first]), self.names[owner[first]]
+        shingles, size = self.sets()
+        most = size // 4 + 1
+        heads = np.cumsum(most) - most
+        first = np.arange(most.sum()) + np.repeat(np.cumsum(size) - size - heads, most)
+        return mix(shingles[first]), np.repeat(self.names, most)
 
 
 def _seen(docs: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ def _seen(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for first, part in row_slices(batch.column(1)):
                 found = Paragraphs(part)
-                order = np.argsort(found.names, kind="stable")
+                order = np.argsort(found.names)
                 names, doc = found.names[order], ids[first + found.rows[order]]
                 if len(names):
                     heads = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
@@ -113,12 +125,15 @@ def _near(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in row_slices(batch.column(0)):
-                found, sets = Paragraphs(part), {}
-                ends = np.append(found.heads[1:], len(found.shingles))
-                for i in np.flatnonzero(holds(wanted, found.names)):
-                    sets[int(found.names[i])] = narrow(np.unique(found.shingles[found.heads[i]:ends[i]]))
-                yield pa.RecordBatch.from_arrays([pa.array(sets.keys(), pa.int64()), pa.array(sets.values(), pa.binary())],
-                                                 names=["set_id", "tokens"])
+                found = Paragraphs(part)
+                shingles, size = found.sets()
+                once = np.zeros(len(size), bool)
+                once[np.unique(found.names, return_index=True)[1]] = True
+                once &= holds(wanted, found.names)
+                ends = np.append(0, np.cumsum(5 * size[once])).astype(np.int32)
+                tokens = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+                    None, pa.py_buffer(ends), pa.py_buffer(narrow(shingles[np.repeat(once, size)]))])
+                yield pa.RecordBatch.from_arrays([pa.array(found.names[once]), tokens], names=["set_id", "tokens"])
 
     sets = (texts.mapInArrow(read, "set_id long, tokens binary").dropDuplicates(["set_id"])
             .join(near.withColumnRenamed("node", "set_id"), "set_id")
@@ -174,8 +189,8 @@ def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
                 word = np.flatnonzero(np.arange(len(row)) + WIDTH <= found.bounds[row + 1])
                 if not len(word):
                     continue
-                keys, doc = runs(found.hashes, WIDTH)[word], mix(ids.view(np.uint64)[first + row[word]]).astype(np.uint32)
-                bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
+                keys, doc = found.runs[word], mix(ids.view(np.uint64)[first + row[word]]).astype(np.uint32)
+                bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 keys, doc, word = keys[order], doc[order], word[order].astype(np.uint32)
@@ -191,7 +206,7 @@ def _extended(docs: DataFrame, copies: DataFrame, wanted: bytes) -> DataFrame:
         packed = table["keys"].to_pylist()
         parts, doc = ([_unpack(x, len(k) // 5) for x, k in zip(table[c].to_pylist(), packed)] for c in ("words", "docs"))
         keys, doc = widen(b"".join(packed)), np.concatenate(doc)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, doc = keys[order], doc[order]
         heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         several = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
@@ -246,12 +261,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 found = Paragraphs(part)
                 at = np.flatnonzero(holds(wanted, found.names))
                 rows, (data, offsets) = found.rows[at], text_buffer(part)
-                spans = [characters(data, offsets[row], found.word_starts[a], found.word_ends[b - 1])
-                         for row, a, b in zip(rows, found.starts[at], found.ends[at])]
-                start, end = zip(*spans) if spans else ((), ())
+                before = characters_before(data)
+                start, end = ((before[x] - before[offsets[rows]]).astype(np.int64) for x in (found.word_starts[found.starts[at]], found.word_ends[found.ends[at] - 1]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + rows)), pa.array(found.number[at]), pa.array(start, pa.int64()),
-                     pa.array(end, pa.int64()), pa.array(found.ends[at] - found.starts[at]), pa.array(found.names[at])],
+                    [batch.column(0).take(pa.array(first + rows)), pa.array(found.number[at]), pa.array(start),
+                     pa.array(end), pa.array(found.ends[at] - found.starts[at]), pa.array(found.names[at])],
                     names=["doc_id", "paragraph", "start", "end", "words", "name"])
 
     copies = docs.mapInArrow(read, "doc_id long, paragraph long, start long, end long, words long, name long").join(repeats, "name").drop("name")
