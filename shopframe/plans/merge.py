@@ -29,9 +29,9 @@ def delivered_winners(extract: DataFrame, role: str) -> DataFrame:
     return latest_per_key(extract, key, values).select(*schema.fieldNames())
 
 
-def merge_table(extract: DataFrame, target: DataFrame, role: str) -> DataFrame:
-    """The merged rows of one model table (lazy)."""
-    return apply_upsert(target, delivered_winners(extract, role), schemas.KEYS[role])
+def merge_table(extract: DataFrame, target: DataFrame, role: str, winners: DataFrame | None = None) -> DataFrame:
+    """The merged rows of one model table (lazy); ``winners`` are those of the extract, if already found."""
+    return apply_upsert(target, delivered_winners(extract, role) if winners is None else winners, schemas.KEYS[role])
 
 
 def _merge_one(spark: SparkSession, source, role: str, database: str | None) -> DataFrame:
@@ -80,7 +80,7 @@ def merge_into_model(spark: SparkSession, extract: DataFrame, database: str) ->
         target = spark.table(f"{database}.{name}")
         winners = delivered_winners(extract, role).checkpoint()
         overlap = key_overlap(winners, target, key).first()
-        merged = replace_table(spark, database, name, apply_upsert(target, winners, key), schemas.SCHEMAS[role])
+        merged = replace_table(spark, database, name, merge_table(extract, target, role, winners), schemas.SCHEMAS[role])
         reports.append((name, overlap["keys_updated"], overlap["keys_inserted"], merged.count()))
     return spark.createDataFrame(
         reports, "table_name string, keys_updated bigint, keys_inserted bigint, rows_after bigint"
